@@ -158,3 +158,39 @@ def value_histogram(baseline: DataFrame, bins: int = 100, column: str = "weight"
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                     F.when(F.col("w") > 0, F.coalesce(F.col("count"), F.lit(0))
                            / (F.col("n") * F.col("w"))).alias("density")))
+
+
+def fit_mixture(baseline: DataFrame, k: int = 3, column: str = "weight", seed: int = 7,
+                max_iter: int = 200) -> DataFrame:
+    """A ``k``-component normal mixture of the weights, fitted by distributed
+    EM (``pyspark.ml`` Gaussian mixture): ``component, weight, mean, std``.
+
+    The log-likelihood it maximises is that of the mixture, sum of
+    log(sum of p_k N(x; mu_k, s_k)), so the components are real modes.
+    """
+    from pyspark.ml.clustering import GaussianMixture
+    from pyspark.ml.feature import VectorAssembler
+
+    points = VectorAssembler(inputCols=[column], outputCol="features").transform(baseline.select(column))
+    model = GaussianMixture(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(points)
+    # The fitted model is k small rows of parameters.
+    params = model.gaussiansDF.collect()
+    components = [(i, float(w), float(p["mean"][0]), float(p["cov"].toArray()[0][0]) ** 0.5)
+                  for i, (w, p) in enumerate(zip(model.weights, params))]
+    return (baseline.sparkSession
+            .createDataFrame(components, "component int, weight double, mean double, std double")
+            .withColumn("log_likelihood", F.lit(float(model.summary.logLikelihood))))
+
+
+def mixture_density(points: DataFrame, mixture: DataFrame, column: str = "x") -> DataFrame:
+    """Density of a fitted mixture at every value of ``column``: the weighted
+    sum of the component normal densities (the mixture is k rows, gathered
+    into one array by a scalar subquery)."""
+    comps = mixture.agg(F.collect_list(F.struct("weight", "mean", "std")).alias("c")).select("c").scalar()
+    x = F.col(column)
+
+    def term(acc, c):
+        z = (x - c["mean"]) / c["std"]
+        return acc + c["weight"] * F.exp(-0.5 * z * z) / (c["std"] * F.lit((2 * math.pi) ** 0.5))
+
+    return points.withColumn("density", F.aggregate(comps, F.lit(0.0), term))

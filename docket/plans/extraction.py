@@ -83,3 +83,38 @@ def extreme_value_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labels_of(rows: DataFrame) -> DataFrame:
     return rows.select(label("field_name").alias("label"))
+
+
+QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
+
+def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.weight_baseline(read_table(spark, tables_dir, "weight_history"))
+
+
+def value_histogram(spark: SparkSession, tables_dir: str, bins: int = 100) -> DataFrame:
+    """Density histogram of the cleaned weight history in equal-width bins."""
+    return history.value_histogram(_baseline(spark, tables_dir), bins)
+
+
+def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of the cleaned weight history from a one-pass sketch."""
+    return history.approx_quantiles(_baseline(spark, tables_dir), list(QUANTILES))
+
+
+def approx_extreme_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extreme-value band from a quantile sketch instead of an exact ranking."""
+    return history.approx_band(_baseline(spark, tables_dir))
+
+
+def fit_value_mixture(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """A three-component normal mixture of the weights, as a value model."""
+    return history.fit_mixture(_baseline(spark, tables_dir), k)
+
+
+def value_mixture_density(spark: SparkSession, tables_dir: str, k: int = 3,
+                          grid_points: int = 10_000, upper: float = 10_000.0) -> DataFrame:
+    """The fitted mixture's density on an even grid of weights."""
+    mixture = history.fit_mixture(_baseline(spark, tables_dir), k)
+    grid = spark.range(grid_points).select((F.col("id") * F.lit(upper / (grid_points - 1))).alias("x"))
+    return history.mixture_density(grid, mixture)
