@@ -41,6 +41,9 @@ AMBIGUOUS_MESSAGE = ("Maximum a posteriori field name does not meet likelihood t
                      "Threshold: {t}. Actual: ")
 NO_NUMBER_MESSAGE = "Matched field value does not contain number"
 
+RESULT_SCHEMA = ("doc_id string, field string, field_pos int, success boolean, error_type string, "
+                 "error_description string, likelihood double, posterior double, matched_idx int, "
+                 "value string, extreme_value_check boolean, decimal_place_check boolean")
 RESULT_COLUMNS = ["doc_id", "field", "field_pos", "success", "error_type", "error_description",
                   "likelihood", "posterior", "matched_idx", "value", "extreme_value_check",
                   "decimal_place_check"]
