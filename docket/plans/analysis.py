@@ -76,3 +76,17 @@ def dedupe_form_rows(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = os.path.join(run_dir(spark, "dedupe_form_rows", out_dir), "form_rows")
     read_table(spark, tables_dir, "form_rows").distinct().write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+TOP_LABELS_SQL = """
+WITH r AS (SELECT DISTINCT doc_id, field_idx, field_name FROM form_rows),
+     l AS (SELECT lower(coalesce(field_name, '')) AS label, count(*) AS n_rows,
+                  count(DISTINCT doc_id) AS n_docs FROM r GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, label) AS INTEGER) AS rank, label, n_rows, n_docs
+FROM l ORDER BY rank LIMIT 20
+"""
+
+DEDUPED_FORM_ROWS_SQL = """
+SELECT DISTINCT doc_id, field_idx, field_name, name_confidence, field_value, value_confidence FROM form_rows
+"""

@@ -118,3 +118,47 @@ def value_mixture_density(spark: SparkSession, tables_dir: str, k: int = 3,
     mixture = history.fit_mixture(_baseline(spark, tables_dir), k)
     grid = spark.range(grid_points).select((F.col("id") * F.lit(upper / (grid_points - 1))).alias("x"))
     return history.mixture_density(grid, mixture)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the queries above whose answer plain SQL can state.
+VALID_FIELD_SPECS_SQL = """
+SELECT field_pos, field, extractor, lower(field) AS normalized, reason IS NULL AS valid, reason
+FROM (SELECT *, CASE
+        WHEN field IS NULL OR field = '' THEN 'empty'
+        WHEN extractor IS NULL OR extractor <> 'totalWeight' THEN 'unknown extractor'
+        WHEN lower(field) IN ('extractedfields', 'image_url') THEN 'reserved'
+        WHEN field_pos > min(field_pos) OVER (PARTITION BY lower(field)) THEN 'duplicate'
+      END AS reason
+      FROM field_specs)
+"""
+
+WEIGHT_BASELINE_SQL = """
+SELECT DISTINCT record_id, weight FROM weight_history WHERE weight IS NOT NULL AND NOT isnan(weight)
+"""
+
+EXTREME_VALUE_BAND_SQL = """
+WITH h AS (SELECT DISTINCT record_id, weight FROM weight_history
+           WHERE weight IS NOT NULL AND NOT isnan(weight)),
+     c AS (SELECT count(*) AS n, CAST(ceil(count(*) / 20.0) AS BIGINT) AS m FROM h),
+     r AS (SELECT weight, row_number() OVER (ORDER BY weight) AS k FROM h)
+SELECT c.n,
+       (SELECT weight FROM r WHERE r.k = c.m) AS lower,
+       (SELECT weight FROM r WHERE r.k = c.n - c.m + 1) AS upper
+FROM c
+"""
+
+VALUE_HISTOGRAM_SQL = """
+WITH h AS (SELECT DISTINCT record_id, weight FROM weight_history
+           WHERE weight IS NOT NULL AND NOT isnan(weight)),
+     s AS (SELECT count(*) AS n, min(weight) AS lo, max(weight) AS hi, (max(weight) - min(weight)) / 100 AS w
+           FROM h HAVING count(*) > 0),
+     b AS (SELECT CASE WHEN s.hi = s.lo THEN 0
+                       ELSE least(CAST(floor((h.weight - s.lo) / s.w) AS INTEGER), 99) END AS bin
+           FROM h, s),
+     bins AS (SELECT CAST(i AS INTEGER) AS bin FROM s, range(0, CASE WHEN s.hi = s.lo THEN 1 ELSE 100 END) t(i))
+SELECT bins.bin, s.lo + bins.bin * s.w AS bin_lower, s.lo + (bins.bin + 1) * s.w AS bin_upper,
+       CAST(coalesce(c.cnt, 0) AS BIGINT) AS count,
+       CASE WHEN s.w > 0 THEN coalesce(c.cnt, 0) / (s.n * s.w) END AS density
+FROM bins CROSS JOIN s LEFT JOIN (SELECT bin, count(*) AS cnt FROM b GROUP BY bin) c ON c.bin = bins.bin
+"""

@@ -53,3 +53,27 @@ def form_field_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.distinct_rows(read_table(spark, tables_dir, "form_rows"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+IMAGE_INVENTORY_SQL = """
+SELECT unique_name,
+       CASE WHEN strpos(unique_name, '.') > 0 THEN substr(unique_name, 1, strpos(unique_name, '.') - 1)
+            ELSE unique_name END AS doc_id,
+       CASE WHEN strpos(unique_name, '.') > 0 THEN substr(unique_name, strpos(unique_name, '.') + 1)
+            ELSE unique_name END AS extension,
+       CASE WHEN (CASE WHEN strpos(unique_name, '.') > 0 THEN substr(unique_name, strpos(unique_name, '.') + 1)
+                       ELSE unique_name END) = 'png' THEN 'image/png' ELSE 'image/jpeg' END AS mime_type,
+       CAST(octet_length(content) AS BIGINT) AS size_bytes
+FROM note_images
+"""
+
+PARSE_ERROR_SUMMARY_SQL = """
+WITH r AS (SELECT parse_error,
+                  coalesce(list_sum(list_transform(pages, lambda p: coalesce(len(p.form_fields), 0))), 0) AS n_fields
+           FROM ocr_replies)
+SELECT code, count(*) AS n_docs FROM (
+  SELECT CASE WHEN parse_error IS NOT NULL THEN trim(split_part(parse_error, ':', 1))
+              WHEN n_fields = 0 THEN 'no fields' END AS code FROM r)
+WHERE code IS NOT NULL GROUP BY code
+"""
