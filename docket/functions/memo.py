@@ -1,0 +1,71 @@
+"""Label scoring for streams, memoised per Python worker.
+
+A streaming aggregation scores rows as they arrive, so it cannot first reduce
+them to distinct labels the way the batch jobs do. Labels repeat heavily, so
+an Arrow-batched pandas UDF keeps each worker's scores in a bounded
+dictionary and fills the edit table only for a label it has not seen. The
+table rule is the one in ``docket.functions.edits``.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+from docket.config import DEFAULT_MODEL, NoiseModel
+
+_CACHE: dict = {}
+_CACHE_LIMIT = 1_000_000
+
+
+def edit_profile(observed: str, target: str) -> tuple[int, int, int]:
+    """(insertions, deletions, replacements) with the fixed tie order."""
+    prev = [(j, 0, 0) for j in range(len(target) + 1)]
+    for i, ch in enumerate(observed, start=1):
+        cur = [(0, i, 0)]
+        for j, tch in enumerate(target, start=1):
+            if ch == tch:
+                cur.append(prev[j - 1])
+                continue
+            up, left, diag = prev[j], cur[j - 1], prev[j - 1]
+            cu, cl, cd = sum(up), sum(left), sum(diag)
+            if cu <= cl and cu <= cd:
+                cur.append((up[0] + 1, up[1], up[2]))
+            elif cl <= cd:
+                cur.append((left[0], left[1] + 1, left[2]))
+            else:
+                cur.append((diag[0], diag[1], diag[2] + 1))
+        prev = cur
+    return prev[-1]
+
+
+def _log_pmf(k: int, rate: float) -> float:
+    if rate == 0:
+        return 0.0 if k == 0 else -math.inf
+    return k * math.log(rate) - rate - math.lgamma(k + 1)
+
+
+def likelihood(observed: str, target: str, model: NoiseModel = DEFAULT_MODEL) -> float:
+    key = (observed, target, model.ins_rate, model.del_rate, model.rep_rate)
+    hit = _CACHE.get(key)
+    if hit is None:
+        n_ins, n_del, n_rep = edit_profile(observed, target)
+        hit = math.exp(_log_pmf(n_ins, model.ins_rate) + _log_pmf(n_del, model.del_rate)
+                       + _log_pmf(n_rep, model.rep_rate))
+        if len(_CACHE) >= _CACHE_LIMIT:
+            _CACHE.clear()
+        _CACHE[key] = hit
+    return hit
+
+
+def likelihood_column(label: Column, field: Column, model: NoiseModel = DEFAULT_MODEL) -> Column:
+    """L of ``label`` against ``field`` (both non-null strings), memoised."""
+
+    @pandas_udf("double")
+    def score(labels: pd.Series, fields: pd.Series) -> pd.Series:
+        return pd.Series([likelihood(o, t, model) for o, t in zip(labels, fields)], dtype="float64")
+
+    return score(label, field)

@@ -96,19 +96,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def scored_label_table(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL):
-    """The score table for the labels of ``rows``, materialized, and its size."""
-    scores = materialize(score_labels(labelled_rows(rows), fields, model)
+def observed_labels(form_rows: DataFrame) -> DataFrame:
+    """The label column of form rows (repeats and all); only the name is read."""
+    return form_rows.select(label("field_name").alias("label"))
+
+
+def scored_label_table(labels: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL):
+    """The score table for the distinct labels of ``labels``, materialized,
+    and its size."""
+    scores = materialize(score_labels(labels, fields, model)
                          .select("label", "field_pos", "field", "n_ins", "n_del", "n_rep",
                                  "likelihood"))
     return scores, scores.count()
 
 
 def candidates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL,
-               broadcast_rows: int = BROADCAST_SCORE_ROWS) -> DataFrame:
+               broadcast_rows: int = BROADCAST_SCORE_ROWS, labels: DataFrame | None = None,
+               scored: tuple | None = None) -> DataFrame:
     """Every distinct row paired with every field and its likelihood:
-    ``doc_id, field_idx, field_name, field_value, label, field_pos, field, likelihood``."""
-    scores, n_scores = scored_label_table(rows, fields, model)
+    ``doc_id, field_idx, field_name, field_value, label, field_pos, field, likelihood``.
+
+    ``labels`` (any table with a ``label`` column) saves deriving the
+    vocabulary from the deduplicated rows; ``scored`` passes a score table
+    and its size that were already built.
+    """
+    scores, n_scores = scored or scored_label_table(
+        labels if labels is not None else observed_labels(rows), fields, model)
     scores = scores.select("label", "field_pos", "field", "likelihood")
     side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
     return labelled_rows(rows).join(side, "label")
@@ -174,19 +187,16 @@ def extract_weight(gated: DataFrame, band: tuple) -> DataFrame:
             .select(*RESULT_COLUMNS))
 
 
-def match_documents(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
-    """Gated matches of distinct ``rows`` for the requested ``fields``."""
-    return gate(best_rows(candidates(rows, fields, model)), model)
-
-
 def extract_fields(form_rows: DataFrame, fields: DataFrame, band: tuple,
-                   model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
+                   model: NoiseModel = DEFAULT_MODEL, scored: tuple | None = None) -> DataFrame:
     """The flagship: one validated result per document and requested field.
 
     ``fields`` are the valid specs (see ``specs.valid_fields``); ``band`` is
     the extreme-value band of the weight history.
     """
-    return extract_weight(match_documents(distinct_rows(form_rows), fields, model), band)
+    cands = candidates(distinct_rows(form_rows), fields, model, labels=observed_labels(form_rows),
+                       scored=scored)
+    return extract_weight(gate(best_rows(cands), model), band)
 
 
 def match_without_gates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:

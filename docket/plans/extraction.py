@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,18 @@ def validate_field_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_fields(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
-    """One validated result per document of the form rows and valid field."""
+    """One validated result per document of the form rows and valid field.
+
+    The two small inputs the plan needs first, the extreme-value band and
+    the label score table, are independent, so their jobs are submitted
+    together.
+    """
     rows = read_table(spark, tables_dir, "form_rows")
-    return matching.extract_fields(rows, _fields(spark, tables_dir), _band(spark, tables_dir), model)
+    fields = _fields(spark, tables_dir)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        band = pool.submit(_band, spark, tables_dir)
+        scored = matching.scored_label_table(matching.observed_labels(rows), fields, model)
+        return matching.extract_fields(rows, fields, band.result(), model, scored=scored)
 
 
 def label_likelihoods(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:

@@ -68,6 +68,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks to use for writes of one file per key: the cluster's parallelism."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A new folder for one run of ``job``: ``out_dir`` when given, else a
     fresh sub-folder of the shared folder. Nothing is ever cleared."""
