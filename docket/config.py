@@ -29,7 +29,7 @@ EXTREME_VALUE_ALPHA = "0.05"
 # Digits expected after the decimal point of a weight in kilograms.
 DECIMAL_PLACES = 3
 
-# Extractors that exist, and names a request may not use for a field because the
+# Extractors that exist (see docket.operators.extractors), and names a request may not use for a field because the
 # result record uses them as keys of its own.
 KNOWN_EXTRACTORS = ("totalWeight",)
 RESERVED_FIELD_NAMES = ("extractedfields", "image_url")

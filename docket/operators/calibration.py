@@ -34,7 +34,7 @@ def edit_profiles(pairs: DataFrame) -> DataFrame:
 
 
 def _rate_columns(scale: int | None = None) -> list:
-    total = F.sum(F.length("field_name")).cast("bigint")
+    total = F.coalesce(F.sum(F.length("field_name")), F.lit(0)).cast("bigint")
     cols = [F.count("*").alias("n_pairs"), total.alias("total_length")]
     for kind in KINDS:
         rate = F.when(total > 0, F.sum(f"n_{kind}") / total)

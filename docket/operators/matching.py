@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from docket.config import DEFAULT_MODEL, NoiseModel
 from docket.functions.edits import noise_likelihood, with_edit_profile
-from docket.functions.text import decimal_place_check, extract_number, label
+from docket.functions.text import label
+from docket.operators.extractors import apply_extractor
 
 # Score tables up to this many rows are sent whole to every task.
 BROADCAST_SCORE_ROWS = 2_000_000
@@ -74,13 +75,13 @@ def with_fields(df: DataFrame, fields: DataFrame) -> DataFrame:
     The request list is configuration-sized; it is gathered into one array by
     a scalar subquery and each row is expanded by it, with no join.
     """
-    request = fields.agg(F.array_sort(F.collect_list(F.struct("field_pos", "field"))).alias("f"))
+    request = fields.agg(F.array_sort(F.collect_list(F.struct("field_pos", "field", "extractor"))).alias("f"))
     return df.select("*", F.inline(request.select("f").scalar()))
 
 
 def score_labels(labels: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
     """Edit profile and likelihood of each distinct label against each field:
-    ``label, field_pos, field, n_ins, n_del, n_rep, likelihood``."""
+    ``label, field_pos, field, extractor, n_ins, n_del, n_rep, likelihood``."""
     pairs = with_fields(labels.select("label").distinct(), fields)
     profiled = with_edit_profile(pairs, "label", "field")
     return profiled.withColumn("likelihood", noise_likelihood(
@@ -105,7 +106,7 @@ def scored_label_table(labels: DataFrame, fields: DataFrame, model: NoiseModel =
     """The score table for the distinct labels of ``labels``, materialized,
     and its size."""
     scores = materialize(score_labels(labels, fields, model)
-                         .select("label", "field_pos", "field", "n_ins", "n_del", "n_rep",
+                         .select("label", "field_pos", "field", "extractor", "n_ins", "n_del", "n_rep",
                                  "likelihood"))
     return scores, scores.count()
 
@@ -122,7 +123,7 @@ def candidates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_M
     """
     scores, n_scores = scored or scored_label_table(
         labels if labels is not None else observed_labels(rows), fields, model)
-    scores = scores.select("label", "field_pos", "field", "likelihood")
+    scores = scores.select("label", "field_pos", "field", "extractor", "likelihood")
     side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
     return labelled_rows(rows).join(side, "label")
 
@@ -135,7 +136,7 @@ def best_rows(cands: DataFrame) -> DataFrame:
     """
     best = F.min_by(F.struct("field_idx", "field_name", "field_value"),
                     F.struct((-F.col("likelihood")).alias("l"), F.col("field_idx").alias("i")))
-    return (cands.groupBy("doc_id", "field_pos", "field")
+    return (cands.groupBy("doc_id", "field_pos", "field", "extractor")
             .agg(F.max("likelihood").alias("likelihood"),
                  F.sum("likelihood").alias("total_likelihood"),
                  best.alias("best")))
@@ -161,29 +162,23 @@ def gate(matches: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
             .withColumn("matched_idx", F.when(~F.col("name_refused"), F.col("best.field_idx"))))
 
 
-def extract_weight(gated: DataFrame, band: tuple) -> DataFrame:
-    """The ``totalWeight`` extractor on matched rows: the first number of the
-    value and its two checks. Refusals become rows with an error type."""
-    _, lower, upper = band
-    number = F.when(~F.col("name_refused"), extract_number(F.col("best.field_value")))
-    value_missing = ~F.col("name_refused") & F.col("number").isNull()
+def extract_values(gated: DataFrame, band: tuple) -> DataFrame:
+    """Run each field's extractor on its matched value. Refusals and values
+    without a number become rows with an error type."""
+    extracted = F.when(~F.col("name_refused"), apply_extractor(F.col("extractor"), F.col("best.field_value"), band))
+    value_missing = ~F.col("name_refused") & F.col("extracted.value").isNull()
     error_type = (F.when(F.col("name_refused"), F.lit(FIELD_NAME_ERROR))
                   .when(value_missing, F.lit(FIELD_VALUE_ERROR)))
     description = (F.when(F.col("name_refused"), F.col("name_error"))
                    .when(value_missing, F.lit(NO_NUMBER_MESSAGE)))
     success = F.col("error_type").isNull()
-    as_double = F.col("value").try_cast("double")
-    if lower is None:
-        extreme = F.lit(True)
-    else:
-        extreme = as_double.between(F.lit(lower), F.lit(upper))
-    return (gated.withColumn("number", number)
+    return (gated.withColumn("extracted", extracted)
             .withColumn("error_type", error_type)
             .withColumn("error_description", description)
             .withColumn("success", success)
-            .withColumn("value", F.when(F.col("success"), F.col("number")))
-            .withColumn("extreme_value_check", F.when(F.col("success"), extreme))
-            .withColumn("decimal_place_check", F.when(F.col("success"), decimal_place_check(F.col("value"))))
+            .withColumn("value", F.when(F.col("success"), F.col("extracted.value")))
+            .withColumn("extreme_value_check", F.when(F.col("success"), F.col("extracted.extreme_value_check")))
+            .withColumn("decimal_place_check", F.when(F.col("success"), F.col("extracted.decimal_place_check")))
             .select(*RESULT_COLUMNS))
 
 
@@ -196,7 +191,7 @@ def extract_fields(form_rows: DataFrame, fields: DataFrame, band: tuple,
     """
     cands = candidates(distinct_rows(form_rows), fields, model, labels=observed_labels(form_rows),
                        scored=scored)
-    return extract_weight(gate(best_rows(cands), model), band)
+    return extract_values(gate(best_rows(cands), model), band)
 
 
 def match_without_gates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
