@@ -193,4 +193,6 @@ def mixture_density(points: DataFrame, mixture: DataFrame, column: str = "x") ->
         z = (x - c["mean"]) / c["std"]
         return acc + c["weight"] * F.exp(-0.5 * z * z) / (c["std"] * F.lit((2 * math.pi) ** 0.5))
 
-    return points.withColumn("density", F.aggregate(comps, F.lit(0.0), term))
+    staged = points.withColumn("__components", comps)
+    return (staged.withColumn("density", F.aggregate(F.col("__components"), F.lit(0.0), term))
+            .drop("__components"))
