@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -108,3 +109,24 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+@contextmanager
+def listing_tasks_per_core(spark: SparkSession):
+    """List a folder of many partition folders with one task per core.
+
+    Spark lists large folder trees with a job of up to 10,000 tasks, one per
+    path when there are fewer; for thousands of small per-document folders
+    those tasks cost more than the listing. File sources list when they are
+    created, so only that step runs with the changed setting.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, str(max(2, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
