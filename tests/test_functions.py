@@ -89,3 +89,14 @@ def test_clean_text_and_file_names(spark):
     assert [r.c for r in rows] == ["Total\tWeight", "x   y", None, "ok"]
     assert [(r.s, r.e) for r in rows] == [("a", "b.jpg"), ("png", "png"), (None, None), ("f", "JPG")]
     assert [r.m for r in rows] == ["image/jpeg", "image/png", "image/jpeg", "image/jpeg"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet="abcd :", max_size=16), st.text(alphabet="abcd :", max_size=16)),
+                min_size=1, max_size=80))
+def test_profile_total_is_levenshtein(spark, pairs):
+    df = spark.createDataFrame(pairs, "o string, a string")
+    out = with_edit_profile(df, "o", "a").select(
+        (F.col("n_ins") + F.col("n_del") + F.col("n_rep")).alias("total"), F.levenshtein("o", "a").alias("lev"))
+    for row in out.collect():
+        assert row.total == row.lev
