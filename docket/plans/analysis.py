@@ -78,7 +78,7 @@ def dedupe_form_rows(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-answer SQL (DuckDB, tables registered as views under their names).
 TOP_LABELS_SQL = """
 WITH r AS (SELECT DISTINCT doc_id, field_idx, field_name FROM form_rows),
      l AS (SELECT lower(coalesce(field_name, '')) AS label, count(*) AS n_rows,

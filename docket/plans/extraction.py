@@ -130,7 +130,7 @@ def value_mixture_density(spark: SparkSession, tables_dir: str, k: int = 3,
     return history.mixture_density(grid, mixture)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# Expected-answer SQL (DuckDB, tables registered as views under their names) for
 # the queries above whose answer plain SQL can state.
 VALID_FIELD_SPECS_SQL = """
 SELECT field_pos, field, extractor, lower(field) AS normalized, reason IS NULL AS valid, reason

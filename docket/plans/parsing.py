@@ -55,7 +55,7 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.distinct_rows(read_table(spark, tables_dir, "form_rows"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-answer SQL (DuckDB, tables registered as views under their names).
 IMAGE_INVENTORY_SQL = """
 SELECT unique_name,
        CASE WHEN strpos(unique_name, '.') > 0 THEN substr(unique_name, 1, strpos(unique_name, '.') - 1)

@@ -54,11 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            configured = None
+    active = spark.sparkContext.getCheckpointDir()
+    if configured and not active:
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or active
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):

@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from docket.operators.requests import require_fields
-from docket.sources import form_csv, images, name_map, reference_csv, result_files
+from docket.sources import form_csv, images, name_map, history_csv, result_files
 from docket.sources.tables import read_table
 
 
@@ -76,18 +76,18 @@ def test_image_folder_scan(spark, scratch):
     assert got == {"a.jpg": b"\xff\xd8\xff\xe0abc", "b.png": b"\x89PNG\r\n\x1a\nxyz"}
 
 
-def test_reference_csv_readers(spark, scratch):
+def test_csv_readers(spark, scratch):
     folder = os.path.join(scratch, "csv")
     os.makedirs(folder)
     with open(os.path.join(folder, "weights.csv"), "w") as handle:
         handle.write("Weight,Other\n1200.123,x\nbad,y\n,z\n")
-    weights = [r.weight for r in reference_csv.read_weight_csv(spark, folder).collect()]
+    weights = [r.weight for r in history_csv.read_weight_csv(spark, folder).collect()]
     assert sorted(weights, key=lambda w: (w is None, w)) == [1200.123, None, None]
     pairs_dir = os.path.join(scratch, "pairs")
     os.makedirs(pairs_dir)
     with open(os.path.join(pairs_dir, "doc1.csv"), "w") as handle:
         handle.write('Field Name,Actual Field Name\n"Total Weight:",Total Weight\nxyz,\n')
-    pairs = reference_csv.read_labelled_pairs_csv(spark, pairs_dir).collect()
+    pairs = history_csv.read_labelled_pairs_csv(spark, pairs_dir).collect()
     assert [(p.field_name, p.actual_field_name) for p in pairs] == [("Total Weight:", "Total Weight"), ("xyz", None)]
 
 
