@@ -53,14 +53,14 @@ RESULT_COLUMNS = ["doc_id", "field", "field_pos", "success", "error_type", "erro
 MATCH_COLUMNS = ["doc_id", "field_idx", "field_name", "field_value"]
 
 
-def distinct_rows(form_rows: DataFrame) -> DataFrame:
-    """The columns matching reads, with exact repeats counted once.
+def distinct_rows(form_rows: DataFrame, columns: list[str] = MATCH_COLUMNS) -> DataFrame:
+    """The columns a job reads (the key included), with exact repeats counted once.
 
     Rows sharing ``(doc_id, field_idx)`` are copies, so a plain ``distinct``
-    over the read columns removes them; it hashes on all four columns (no
+    over the read columns removes them; it hashes on all of them (no
     per-group buffers), which spreads a very large document evenly.
     """
-    return form_rows.select(*MATCH_COLUMNS).distinct()
+    return form_rows.select(*columns).distinct()
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from docket.session import run_dir
 from docket.sources.tables import read_table
 
 
+LABEL_COLUMNS = ["doc_id", "field_idx", "field_name"]
+
+
 def _distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.distinct_rows(read_table(spark, tables_dir, "form_rows"))
 
@@ -24,7 +27,8 @@ def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent observed labels, exactly counted."""
-    return labels.top_labels(_distinct_rows(spark, tables_dir))
+    rows = matching.distinct_rows(read_table(spark, tables_dir, "form_rows"), LABEL_COLUMNS)
+    return labels.top_labels(rows)
 
 
 def approx_top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,9 +47,10 @@ def extract_fields(spark: SparkSession, tables_dir: str, model: NoiseModel = DEF
 def label_likelihoods(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
     """Every distinct observed label scored against every valid field, with
     how many rows and documents carry the label."""
-    rows = matching.labelled_rows(matching.distinct_rows(read_table(spark, tables_dir, "form_rows")))
-    usage = rows.groupBy("label").agg(F.count("*").alias("n_rows"),
-                                      F.countDistinct("doc_id").alias("n_docs"))
+    rows = matching.distinct_rows(read_table(spark, tables_dir, "form_rows"),
+                                  ["doc_id", "field_idx", "field_name"])
+    usage = labels_of_rows(rows).groupBy("label").agg(F.count("*").alias("n_rows"),
+                                                      F.countDistinct("doc_id").alias("n_docs"))
     scores = matching.score_labels(usage.select("label"), _fields(spark, tables_dir), model)
     return scores.join(usage, "label").select(
         "label", "field", "n_ins", "n_del", "n_rep", "likelihood", "n_rows", "n_docs")
@@ -91,8 +92,9 @@ def extreme_value_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.band_frame(spark, _band(spark, tables_dir))
 
 
-def labels_of(rows: DataFrame) -> DataFrame:
-    return rows.select(label("field_name").alias("label"))
+def labels_of_rows(rows: DataFrame) -> DataFrame:
+    """``doc_id, label`` of form rows."""
+    return rows.select("doc_id", label("field_name").alias("label"))
 
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
