@@ -47,6 +47,12 @@ class NoiseModel:
     rep_rate: float = DEFAULT_REP_RATE
     likelihood_threshold: float = DEFAULT_LIKELIHOOD_THRESHOLD
     posterior_threshold: float = DEFAULT_POSTERIOR_THRESHOLD
+    # When true, each field's rates are scaled by its name's length over
+    # RATE_SCALE_LENGTH, so longer names expect more noise. Off by default:
+    # the same rates serve every field. With scaling, an exact match of a
+    # long name can fall below the likelihood threshold, so thresholds then
+    # need choosing per request.
+    scale_by_length: bool = False
 
     def with_rates(self, ins_rate: float, del_rate: float, rep_rate: float) -> "NoiseModel":
         return replace(self, ins_rate=ins_rate, del_rate=del_rate, rep_rate=rep_rate)

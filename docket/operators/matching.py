@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docket.config import DEFAULT_MODEL, NoiseModel
+from docket.config import DEFAULT_MODEL, RATE_SCALE_LENGTH, NoiseModel
 from docket.functions.edits import noise_likelihood, with_edit_profile
 from docket.functions.text import label
 from docket.operators.extractors import apply_extractor
@@ -84,9 +84,12 @@ def score_labels(labels: DataFrame, fields: DataFrame, model: NoiseModel = DEFAU
     ``label, field_pos, field, extractor, n_ins, n_del, n_rep, likelihood``."""
     pairs = with_fields(labels.select("label").distinct(), fields)
     profiled = with_edit_profile(pairs, "label", "field")
+    rates = [F.lit(r) for r in (model.ins_rate, model.del_rate, model.rep_rate)]
+    if model.scale_by_length:
+        scale = F.length("field").cast("double") / F.lit(float(RATE_SCALE_LENGTH))
+        rates = [r * scale for r in rates]
     return profiled.withColumn("likelihood", noise_likelihood(
-        F.col("n_ins"), F.col("n_del"), F.col("n_rep"),
-        model.ins_rate, model.del_rate, model.rep_rate))
+        F.col("n_ins"), F.col("n_del"), F.col("n_rep"), *rates))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -183,15 +186,26 @@ def extract_values(gated: DataFrame, band: tuple) -> DataFrame:
 
 
 def extract_fields(form_rows: DataFrame, fields: DataFrame, band: tuple,
-                   model: NoiseModel = DEFAULT_MODEL, scored: tuple | None = None) -> DataFrame:
+                   model: NoiseModel = DEFAULT_MODEL, scored: tuple | None = None,
+                   documents: DataFrame | None = None) -> DataFrame:
     """The flagship: one validated result per document and requested field.
 
     ``fields`` are the valid specs (see ``specs.valid_fields``); ``band`` is
-    the extreme-value band of the weight history.
+    the extreme-value band of the weight history. With ``documents`` (a
+    ``doc_id`` column), documents that have no form rows are reported too,
+    each field refused as absent with likelihood 0.
     """
     cands = candidates(distinct_rows(form_rows), fields, model, labels=observed_labels(form_rows),
                        scored=scored)
-    return extract_values(gate(best_rows(cands), model), band)
+    best = best_rows(cands)
+    if documents is not None:
+        empty = (with_fields(documents.select("doc_id").distinct()
+                             .join(form_rows.select("doc_id").distinct(), "doc_id", "left_anti"), fields)
+                 .select("doc_id", "field_pos", "field", "extractor",
+                         F.lit(0.0).alias("likelihood"), F.lit(0.0).alias("total_likelihood"),
+                         F.lit(None).cast(best.schema["best"].dataType).alias("best")))
+        best = best.unionByName(empty)
+    return extract_values(gate(best, model), band)
 
 
 def match_without_gates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
