@@ -94,3 +94,35 @@ FROM l ORDER BY rank LIMIT 20
 DEDUPED_FORM_ROWS_SQL = """
 SELECT DISTINCT doc_id, field_idx, field_name, name_confidence, field_value, value_confidence FROM form_rows
 """
+
+
+def confidence_by_outcome(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
+    """Parser confidence of each document's best row, by field and matcher outcome.
+
+    The matcher scores names only; this shows whether the parser's own
+    name and value confidences separate matches from refusals, per field and
+    outcome (``success``, ``absent``, ``ambiguous``, ``no number``): documents,
+    and the mean and median of both confidences (NaN confidences ignored).
+    """
+    form_rows = read_table(spark, tables_dir, "form_rows")
+    rows = matching.distinct_rows(form_rows)
+    best = matching.match_without_gates(rows, _fields(spark, tables_dir), model).select(
+        "doc_id", "field", F.col("matched_idx").alias("field_idx"))
+    confidences = (form_rows.select("doc_id", "field_idx", "name_confidence", "value_confidence")
+                   .dropDuplicates(["doc_id", "field_idx"]))
+    outcome = (F.when(F.col("success"), F.lit("success"))
+               .when(F.col("error_type") == "field value", F.lit("no number"))
+               .when(F.col("likelihood") < F.lit(model.likelihood_threshold), F.lit("absent"))
+               .otherwise(F.lit("ambiguous")))
+    results = extraction.extract_fields(spark, tables_dir, model).select("doc_id", "field", outcome.alias("outcome"))
+
+    def clean(c: str) -> F.Column:
+        return F.when(~F.isnan(c), F.col(c))
+
+    return (results.join(best, ["doc_id", "field"]).join(confidences, ["doc_id", "field_idx"])
+            .groupBy("field", "outcome")
+            .agg(F.count("*").alias("n_docs"),
+                 F.avg(clean("name_confidence")).alias("mean_name_confidence"),
+                 F.percentile_approx(clean("name_confidence"), 0.5).alias("median_name_confidence"),
+                 F.avg(clean("value_confidence")).alias("mean_value_confidence"),
+                 F.percentile_approx(clean("value_confidence"), 0.5).alias("median_value_confidence")))

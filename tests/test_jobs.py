@@ -348,3 +348,18 @@ def test_write_results_bodies(spark, small_tables, scratch):
                                    "decimalPlaceCheck": r.decimal_place_check}
     written = [d for d in os.listdir(os.path.join(scratch, "results")) if d.startswith("doc_id=")]
     assert len(written) == len(records)
+
+
+def test_confidence_by_outcome_counts_every_document(spark, small_tables):
+    got = analysis.confidence_by_outcome(spark, small_tables).collect()
+    summary = {r.field: r for r in analysis.extraction_outcome_summary(spark, small_tables).collect()}
+    per_field = {}
+    for r in got:
+        per_field.setdefault(r.field, {})[r.outcome] = r.n_docs
+        assert r.mean_name_confidence is None or 0 <= r.mean_name_confidence <= 1.5
+    for field, s in summary.items():
+        counts = per_field[field]
+        assert counts.get("success", 0) == s.n_success
+        assert counts.get("absent", 0) == s.n_absent
+        assert counts.get("ambiguous", 0) == s.n_ambiguous
+        assert counts.get("no number", 0) == s.n_no_number
