@@ -139,25 +139,24 @@ def value_histogram(baseline: DataFrame, bins: int = 100, column: str = "weight"
     Every bin is listed, empty or not; the maximum falls in the last bin. A
     constant history has one bin with a null density.
     """
-    stats = baseline.agg(F.count("*").alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    n_bins = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins))
-    bin_ids = stats.filter(F.col("n") > 0).select(
-        "n", "lo", "hi", width.alias("w"),
-        F.explode(F.sequence(F.lit(0), n_bins - 1)).alias("bin"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    w = (hi - lo) / F.lit(bins)
-    which = F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(column) - lo) / w), F.lit(bins - 1)).cast("int"))
-    counts = baseline.select(which.alias("bin")).groupBy("bin").agg(F.count("*").alias("count"))
+    spark = baseline.sparkSession
+    # Three numbers, read with one small job, bound the bins.
+    stats = baseline.agg(F.count("*").alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if n == 0:
+        return spark.createDataFrame([], "bin int, bin_lower double, bin_upper double, count bigint, density double")
+    w = (hi - lo) / bins
+    which = (F.lit(0) if hi == lo else
+             F.least(F.floor((F.col(column) - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int"))
+    counts = baseline.groupBy(which.alias("bin")).agg(F.count("*").alias("count"))
+    bin_ids = spark.range(1 if hi == lo else bins).select(F.col("id").cast("int").alias("bin"))
+    count = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
     return (bin_ids.join(counts, "bin", "left")
-            .select(F.col("bin").cast("int").alias("bin"),
-                    (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_lower"),
-                    (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_upper"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-                    F.when(F.col("w") > 0, F.coalesce(F.col("count"), F.lit(0))
-                           / (F.col("n") * F.col("w"))).alias("density")))
+            .select("bin",
+                    (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_lower"),
+                    (F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("bin_upper"),
+                    count.alias("count"),
+                    (count / F.lit(n * w) if w > 0 else F.lit(None).cast("double")).alias("density")))
 
 
 def fit_mixture(baseline: DataFrame, k: int = 3, column: str = "weight", seed: int = 7,
