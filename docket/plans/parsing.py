@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docket.operators import matching, parsing
+from docket.operators import parsing
 from docket.session import run_dir
 from docket.sources import form_csv
 from docket.sources.tables import read_table
@@ -51,9 +51,6 @@ def form_field_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
     return form_csv.read_form_csv(spark, path)
 
 
-def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.distinct_rows(read_table(spark, tables_dir, "form_rows"))
-
 
 # Expected-answer SQL (DuckDB, tables registered as views under their names).
 IMAGE_INVENTORY_SQL = """
