@@ -208,11 +208,12 @@ def extract_fields(form_rows: DataFrame, fields: DataFrame, band: tuple,
     return extract_values(gate(best, model), band)
 
 
-def match_without_gates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
+def match_without_gates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL,
+                        labels: DataFrame | None = None) -> DataFrame:
     """Analysis-mode matching: the best row of every document and field,
     however poor: ``doc_id, field, matched_idx, matched_name, matched_value,
     likelihood, posterior``."""
-    best = best_rows(candidates(rows, fields, model))
+    best = best_rows(candidates(rows, fields, model, labels=labels))
     return best.select("doc_id", "field",
                        F.col("best.field_idx").alias("matched_idx"),
                        F.col("best.field_name").alias("matched_name"),

@@ -17,14 +17,18 @@ from docket.sources.tables import read_table
 LABEL_COLUMNS = ["doc_id", "field_idx", "field_name"]
 
 
-def _distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.distinct_rows(read_table(spark, tables_dir, "form_rows"))
-
-
 def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return specs.valid_fields(read_table(spark, tables_dir, "field_specs"))
 
 
+def _candidates(spark: SparkSession, tables_dir: str, model: NoiseModel) -> DataFrame:
+    """Distinct rows paired with every valid field and scored; the label
+    vocabulary is read from the name column alone."""
+    form_rows = read_table(spark, tables_dir, "form_rows")
+    return matching.candidates(matching.distinct_rows(form_rows), _fields(spark, tables_dir), model,
+                               labels=matching.observed_labels(form_rows))
+
+
 def top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent observed labels, exactly counted."""
     rows = matching.distinct_rows(read_table(spark, tables_dir, "form_rows"), LABEL_COLUMNS)
@@ -49,8 +53,7 @@ def near_miss_labels(spark: SparkSession, tables_dir: str, model: NoiseModel = D
 
 def threshold_sweep(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
     """Matcher outcome counts over a grid of the two gate thresholds."""
-    best = matching.best_rows(matching.candidates(_distinct_rows(spark, tables_dir),
-                                                  _fields(spark, tables_dir), model))
+    best = matching.best_rows(_candidates(spark, tables_dir, model))
     return labels.threshold_sweep(best)
 
 
@@ -63,7 +66,7 @@ def extraction_outcome_summary(spark: SparkSession, tables_dir: str,
 
 def ambiguous_documents(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
     """Documents refused as ambiguous, with the competing rows listed."""
-    cands = matching.candidates(_distinct_rows(spark, tables_dir), _fields(spark, tables_dir), model)
+    cands = _candidates(spark, tables_dir, model)
     gated = matching.gate(matching.best_rows(cands), model)
     refused = gated.filter((F.col("likelihood") >= F.lit(model.likelihood_threshold))
                            & (F.col("posterior") < F.lit(model.posterior_threshold)))

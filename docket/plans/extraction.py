@@ -64,8 +64,9 @@ def candidate_posteriors(spark: SparkSession, tables_dir: str,
     aggregation and are joined back, instead of a window over whole
     documents, so a very large document does not land in one task.
     """
-    rows = matching.distinct_rows(read_table(spark, tables_dir, "form_rows"))
-    cands = matching.candidates(rows, _fields(spark, tables_dir), model)
+    form_rows = read_table(spark, tables_dir, "form_rows")
+    cands = matching.candidates(matching.distinct_rows(form_rows), _fields(spark, tables_dir), model,
+                                labels=matching.observed_labels(form_rows))
     best = matching.best_rows(cands).select(
         "doc_id", "field_pos", "total_likelihood", F.col("best.field_idx").alias("best_idx"))
     return (cands.join(best, ["doc_id", "field_pos"])
@@ -76,8 +77,9 @@ def candidate_posteriors(spark: SparkSession, tables_dir: str,
 
 def match_fields(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
     """Best row, raw value and posterior for every document and field, no gates."""
-    rows = matching.distinct_rows(read_table(spark, tables_dir, "form_rows"))
-    return matching.match_without_gates(rows, _fields(spark, tables_dir), model)
+    form_rows = read_table(spark, tables_dir, "form_rows")
+    return matching.match_without_gates(matching.distinct_rows(form_rows), _fields(spark, tables_dir), model,
+                                        labels=matching.observed_labels(form_rows))
 
 
 def weight_baseline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
