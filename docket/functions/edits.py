@@ -42,10 +42,8 @@ def _cheapest(ins_cell: Column, del_cell: Column, rep_cell: Column) -> Column:
             .otherwise(rep_cell + F.lit(REP)))
 
 
-def packed_profile(observed_chars: Column, target_chars: Column) -> Column:
-    """The final cell for two arrays of characters, as a packed bigint."""
-    n = F.size(observed_chars)
-    m = F.size(target_chars)
+def _by_rows(observed_chars: Column, target_chars: Column, n: Column, m: Column) -> Column:
+    """Fill the table row by row (inner loop over the target)."""
     first_row = F.transform(F.sequence(F.lit(0), m), lambda j: j.cast("bigint") * F.lit(INS))
 
     def next_row(prev: Column, i: Column) -> Column:
@@ -62,11 +60,44 @@ def packed_profile(observed_chars: Column, target_chars: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), m), F.array(i.cast("bigint") * F.lit(DEL)),
                            next_cell)
 
-    full = F.aggregate(F.sequence(F.lit(1), n), first_row, next_row)
+    return F.element_at(F.aggregate(F.sequence(F.lit(1), n), first_row, next_row), -1)
+
+
+def _by_columns(observed_chars: Column, target_chars: Column, n: Column, m: Column) -> Column:
+    """Fill the same table column by column (inner loop over the observed text)."""
+    first_col = F.transform(F.sequence(F.lit(0), n), lambda i: i.cast("bigint") * F.lit(DEL))
+
+    def next_col(prev: Column, j: Column) -> Column:
+        ch = F.element_at(target_chars, j)
+
+        def next_cell(cur: Column, i: Column) -> Column:
+            diag = F.element_at(prev, i)              # cell (i-1, j-1)
+            left = F.element_at(prev, i + 1)          # cell (i, j-1)
+            up = F.element_at(cur, -1)                # cell (i-1, j)
+            cell = F.when(F.element_at(observed_chars, i) == ch, diag).otherwise(
+                _cheapest(up, left, diag))
+            return F.concat(cur, F.array(cell))
+
+        return F.aggregate(F.sequence(F.lit(1), n), F.array(j.cast("bigint") * F.lit(INS)),
+                           next_cell)
+
+    return F.element_at(F.aggregate(F.sequence(F.lit(1), m), first_col, next_col), -1)
+
+
+def packed_profile(observed_chars: Column, target_chars: Column) -> Column:
+    """The final cell for two arrays of characters, as a packed bigint.
+
+    Each new row (or column) is built by appending to an array, so the inner
+    loop runs over the shorter string: the cost is
+    O(longer x shorter^2) per pair.
+    """
+    n = F.size(observed_chars)
+    m = F.size(target_chars)
     return (F.when(observed_chars.isNull() | target_chars.isNull(), F.lit(None).cast("bigint"))
             .when(n == 0, m.cast("bigint") * F.lit(INS))
             .when(m == 0, n.cast("bigint") * F.lit(DEL))
-            .otherwise(F.element_at(full, -1)))
+            .when(n >= m, _by_rows(observed_chars, target_chars, n, m))
+            .otherwise(_by_columns(observed_chars, target_chars, n, m)))
 
 
 def unpack(packed: Column) -> tuple[Column, Column, Column]:

@@ -100,3 +100,13 @@ def test_profile_total_is_levenshtein(spark, pairs):
         (F.col("n_ins") + F.col("n_del") + F.col("n_rep")).alias("total"), F.levenshtein("o", "a").alias("lev"))
     for row in out.collect():
         assert row.total == row.lev
+
+
+def test_long_uneven_pairs_match_plain_dp(spark):
+    import random
+    random.seed(3)
+    # Made-up sentence-length labels.
+    long_texts = ["".join(random.choice("total weigh :kgs") for _ in range(n)) for n in (120, 400, 37)]
+    pairs = [(t, "total weight") for t in long_texts] + [("total weight", t) for t in long_texts]
+    for row in _profiles(spark, pairs):
+        assert (row.n_ins, row.n_del, row.n_rep) == brute.profile(row.o, row.a)
