@@ -101,3 +101,37 @@ def test_require_fields(spark):
         "fields is not provided. Make sure you have property fields in the request",
         "name is not provided. Make sure you have property name in the request"])
     assert refused.select(F.count("*")).first()[0] == 3
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_TEXT = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list(' ,"\n\r\tab\u00e9\U0001F600#;\'')), max_size=12))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(_TEXT, st.floats(allow_nan=True, allow_infinity=False), _TEXT,
+                          st.floats(allow_nan=True, allow_infinity=False)), min_size=1, max_size=25))
+def test_form_csv_round_trip_random(spark, rows):
+    import tempfile
+    data = [(f"d{i % 3}", i, a, b, c, d) for i, (a, b, c, d) in enumerate(rows)]
+    df = spark.createDataFrame(data, "doc_id string, field_idx int, field_name string, name_confidence double, "
+                                     "field_value string, value_confidence double")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-prop-"), "forms")
+    form_csv.write_form_csv(df, path)
+    back = {(r.doc_id, r.field_idx): r for r in form_csv.read_form_csv(spark, path).collect()}
+    for row in df.collect():
+        got = back[(row.doc_id, row.field_idx)]
+        for col in ("field_name", "name_confidence", "field_value", "value_confidence"):
+            a, b = getattr(got, col), getattr(row, col)
+            assert (a != a and b != b) or a == b, (col, a, b)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list(" \t\r\n\x0b\x0c\x1c\x1f\x85\xa0\u2028\u3000ab")), max_size=10),
+                min_size=1, max_size=40))
+def test_clean_text_matches_python_strip(spark, texts):
+    from docket.functions.text import clean_text
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for t, got in zip(texts, [r.c for r in df.select(clean_text("t").alias("c")).collect()]):
+        assert got == t.strip().replace("\n", " ")
