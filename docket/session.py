@@ -95,9 +95,10 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
+    if sc.applicationId in _SHIPPED or not os.path.isdir(package_dir):
+        # Already shipped, or imported from an archive the cluster already has.
+        return
     folder = run_dir(spark, "py-files")
     archive = os.path.join(folder, "docket.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
