@@ -11,12 +11,14 @@ below the posterior threshold.
 Plan shape, chosen for very large inputs:
 
 * Labels repeat across documents, so edit profiles are computed once per
-  distinct (label, field) and written to the shared folder.
+  distinct (label, field), reading only the name column, and the score
+  table is checkpointed to the shared folder.
 * That score table is broadcast only when its row count is under a limit;
   otherwise rows and scores are joined by label with a shuffle, where
   adaptive execution splits a hot label's partition.
-* Exact repeats of a row are removed by a shuffle on ``(doc_id, field_idx)``,
-  which spreads even a document holding a large share of all rows.
+* Exact repeats of a row are removed by a hash ``distinct`` over the columns
+  read (``doc_id, field_idx, field_name, field_value``), which spreads even a
+  document holding a large share of all rows over every task.
 * The per-document result needs only max, sum and the best row, which Spark
   combines map-side before the shuffle on ``(doc_id, field)``; no window over a
   whole document is built.
@@ -31,6 +33,7 @@ from docket.config import DEFAULT_MODEL, RATE_SCALE_LENGTH, NoiseModel
 from docket.functions.edits import noise_likelihood, with_edit_profile
 from docket.functions.text import label
 from docket.operators.extractors import apply_extractor
+from docket.session import shared_dir
 
 # Score tables up to this many rows are sent whole to every task.
 BROADCAST_SCORE_ROWS = 2_000_000
@@ -94,8 +97,6 @@ def score_labels(labels: DataFrame, fields: DataFrame, model: NoiseModel = DEFAU
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a checkpoint in the shared folder and cut its lineage."""
-    from docket.session import shared_dir
-
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
