@@ -109,16 +109,16 @@ def band_frame(spark: SparkSession, band: tuple[int, float | None, float | None]
 
 def approx_band(baseline: DataFrame, column: str = "weight", alpha: str = EXTREME_VALUE_ALPHA,
                 accuracy: int = 10000) -> DataFrame:
-    """The band from a mergeable quantile sketch in one pass: each edge lands
-    within about n / accuracy ranks of the exact one."""
-    n_value = baseline.count()
-    if n_value == 0:
-        return baseline.sparkSession.createDataFrame([(0, None, None)], BAND_SCHEMA)
-    lo_rank, hi_rank = band_ranks(n_value, alpha)
+    """The band from mergeable quantile sketches in one aggregation: the
+    lower edge is the ``alpha`` quantile of the weights, the upper edge the
+    negated ``alpha`` quantile of the negated weights (the m-th largest is
+    the m-th smallest of the negations). Each edge lands within about
+    n / accuracy ranks of the exact one; with no history both are null."""
+    p = F.lit(float(Fraction(alpha)))
     return baseline.agg(
         F.count("*").alias("n"),
-        F.percentile_approx(column, F.lit(lo_rank / n_value), F.lit(accuracy)).alias("lower"),
-        F.percentile_approx(column, F.lit(hi_rank / n_value), F.lit(accuracy)).alias("upper"),
+        F.percentile_approx(F.col(column), p, F.lit(accuracy)).alias("lower"),
+        (-F.percentile_approx(-F.col(column), p, F.lit(accuracy))).alias("upper"),
     )
 
 
