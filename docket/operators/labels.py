@@ -32,15 +32,29 @@ def label_cardinality(form_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("doc_id", rsd).alias("n_docs"))
 
 
-def frequent_labels(form_rows: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent labels over all rows, repeats included.
-
-    The counting is one map-side-combined aggregation, so counts are exact;
-    only the label set is ranked, never the rows.
+def frequent_labels(form_rows: DataFrame, k: int = 20, sample_rows: int = 1_000_000,
+                    candidates: int = 1000, seed: int = 17) -> DataFrame:
+    """The ``k`` most frequent labels over all rows, repeats included:
+    ``label, n_rows``.
+
+    Up to ``sample_rows`` rows the labels are counted directly (one
+    map-side-combined aggregation). Beyond that a sample of about
+    ``sample_rows`` rows nominates at most ``candidates`` labels, and only
+    those are counted over every row, through a broadcast of that bounded
+    set, so the full pass shuffles almost nothing. A label holding 0.2 % of
+    the rows appears about 2,000 times in the sample, far above the
+    nomination cut-off; counts are exact for the labels reported.
     """
-    return (form_rows.select(label("field_name").alias("label")).groupBy("label")
-            .agg(F.count("*").alias("n_rows"))
-            .orderBy(F.col("n_rows").desc(), F.col("label").asc()).limit(k))
+    labels = form_rows.select(label("field_name").alias("label"))
+    ranked = lambda df: df.orderBy(F.col("n_rows").desc(), F.col("label").asc()).limit(k)
+    n = form_rows.count()
+    if n <= sample_rows:
+        return ranked(labels.groupBy("label").agg(F.count("*").alias("n_rows")))
+    nominated = (labels.sample(fraction=sample_rows / n, seed=seed).groupBy("label")
+                 .agg(F.count("*").alias("c")).orderBy(F.col("c").desc(), F.col("label").asc())
+                 .limit(candidates).select("label"))
+    counted = labels.join(F.broadcast(nominated), "label").groupBy("label").agg(F.count("*").alias("n_rows"))
+    return ranked(counted)
 
 
 def near_miss_labels(label_scores: DataFrame, threshold: float = 0.1, max_distance: int = 3) -> DataFrame:

@@ -363,3 +363,20 @@ def test_confidence_by_outcome_counts_every_document(spark, small_tables):
         assert counts.get("absent", 0) == s.n_absent
         assert counts.get("ambiguous", 0) == s.n_ambiguous
         assert counts.get("no number", 0) == s.n_no_number
+
+
+def test_frequent_labels_sampled_path_meets_bounds(spark, odd_tables):
+    from docket.operators import labels as label_ops
+    rows = read_table(spark, odd_tables, "form_rows")
+    pdf = rows.toPandas()
+    counts = pd.Series([(x if isinstance(x, str) else "").lower() for x in pdf["field_name"]]).value_counts()
+    n = len(pdf)
+    kth = sorted(counts.values, reverse=True)[19]
+    got = {r.label: r.n_rows for r in label_ops.frequent_labels(rows, sample_rows=3000, candidates=60).collect()}
+    assert len(got) == 20
+    for lab, c in got.items():
+        assert c == counts[lab]
+        assert c >= kth - 0.002 * n
+    for lab, c in counts.items():
+        if c > kth + 0.002 * n:
+            assert lab in got
