@@ -372,7 +372,7 @@ def test_frequent_labels_sampled_path_meets_bounds(spark, odd_tables):
     counts = pd.Series([(x if isinstance(x, str) else "").lower() for x in pdf["field_name"]]).value_counts()
     n = len(pdf)
     kth = sorted(counts.values, reverse=True)[19]
-    got = {r.label: r.n_rows for r in label_ops.frequent_labels(rows, sample_rows=3000, candidates=60).collect()}
+    got = {r.label: r.n_rows for r in label_ops.frequent_labels(rows, sample_rows=3000, min_share=0.003).collect()}
     assert len(got) == 20
     for lab, c in got.items():
         assert c == counts[lab]
