@@ -160,25 +160,38 @@ def value_histogram(baseline: DataFrame, bins: int = 100, column: str = "weight"
 
 
 def fit_mixture(baseline: DataFrame, k: int = 3, column: str = "weight", seed: int = 7,
-                max_iter: int = 200) -> DataFrame:
+                max_iter: int = 200, restarts: int = 5) -> DataFrame:
     """A ``k``-component normal mixture of the weights, fitted by distributed
-    EM (``pyspark.ml`` Gaussian mixture): ``component, weight, mean, std``.
+    EM (``pyspark.ml`` Gaussian mixture): ``component, weight, mean, std,
+    log_likelihood``.
 
     The log-likelihood it maximises is that of the mixture, sum of
-    log(sum of p_k N(x; mu_k, s_k)), so the components are real modes.
+    log(sum of p_k N(x; mu_k, s_k)), so the components are real modes. EM
+    finds a local optimum that depends on its random start, so it is run
+    from ``restarts`` starts and the fit with the highest log-likelihood is
+    kept. The points are cached for the restarts.
     """
     from pyspark.ml.clustering import GaussianMixture
     from pyspark.ml.feature import VectorAssembler
 
-    points = VectorAssembler(inputCols=[column], outputCol="features").transform(baseline.select(column))
-    model = GaussianMixture(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(points)
+    points = (VectorAssembler(inputCols=[column], outputCol="features")
+              .transform(baseline.select(column)).persist())
+    try:
+        best = None
+        for attempt in range(restarts):
+            model = GaussianMixture(k=k, seed=seed + attempt, maxIter=max_iter,
+                                    featuresCol="features").fit(points)
+            if best is None or model.summary.logLikelihood > best.summary.logLikelihood:
+                best = model
+    finally:
+        points.unpersist()
     # The fitted model is k small rows of parameters.
-    params = model.gaussiansDF.collect()
+    params = best.gaussiansDF.collect()
     components = [(i, float(w), float(p["mean"][0]), float(p["cov"].toArray()[0][0]) ** 0.5)
-                  for i, (w, p) in enumerate(zip(model.weights, params))]
+                  for i, (w, p) in enumerate(zip(best.weights, params))]
     return (baseline.sparkSession
             .createDataFrame(components, "component int, weight double, mean double, std double")
-            .withColumn("log_likelihood", F.lit(float(model.summary.logLikelihood))))
+            .withColumn("log_likelihood", F.lit(float(best.summary.logLikelihood))))
 
 
 def mixture_density(points: DataFrame, mixture: DataFrame, column: str = "x") -> DataFrame:

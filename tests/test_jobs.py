@@ -380,3 +380,42 @@ def test_frequent_labels_sampled_path_meets_bounds(spark, odd_tables):
     for lab, c in counts.items():
         if c > kth + 0.002 * n:
             assert lab in got
+
+
+def test_mixture_recovers_known_components(spark):
+    import random
+    random.seed(11)
+    # Made-up weights from three known modes: parcels, pallets and full loads.
+    truth = [(0.5, 40.0, 8.0), (0.3, 900.0, 60.0), (0.2, 6000.0, 400.0)]
+    weights = []
+    for share, mean, std in truth:
+        weights += [random.gauss(mean, std) for _ in range(int(3000 * share))]
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(weights)], "record_id long, weight double")
+    fitted = sorted(history.fit_mixture(df, 3).collect(), key=lambda r: r.mean)
+    for got, (share, mean, std) in zip(fitted, truth):
+        assert got.weight == pytest.approx(share, abs=0.03)
+        assert got.mean == pytest.approx(mean, rel=0.05)
+        assert got.std == pytest.approx(std, rel=0.2)
+
+
+def test_extract_and_publish_matches_its_parts(spark, small_tables, scratch):
+    out = os.path.join(scratch, "e2e")
+    got = {r.doc_id: r for r in publishing.extract_and_publish(spark, small_tables, base_url="u/", out_dir=out).collect()}
+    records = {r.doc_id: r for r in publishing.write_results(spark, small_tables, out_dir=os.path.join(scratch, "w")).collect()}
+    images = _pdf(spark, small_tables, "note_images")
+    stems = images["unique_name"].str.split(".", n=1).str[0]
+    assert set(got) == set(records)
+    posted = 0
+    for doc, r in got.items():
+        rec = records[doc]
+        assert r.extracted_fields == rec.extracted_fields and r.n_success == rec.n_success
+        names = list(images["unique_name"][stems == doc])
+        assert r.image_count == len(names)
+        if len(names) == 1:
+            posted += 1
+            assert r.error is None and r.image_url == "u/" + names[0]
+            assert json.loads(r.ticket) == {**json.loads(rec.body), "image_url": "u/" + names[0]}
+        else:
+            assert r.ticket is None and r.image_url is None
+            assert r.error == ("Image cannot be found" if not names else "Cannot reconcile filename to unique image")
+    assert len(os.listdir(os.path.join(out, "outbox"))) == posted
