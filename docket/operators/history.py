@@ -10,6 +10,7 @@ and only those ranges are ordered.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 from pyspark.ml.feature import Bucketizer
@@ -176,15 +177,15 @@ def fit_mixture(baseline: DataFrame, k: int = 3, column: str = "weight", seed: i
 
     points = (VectorAssembler(inputCols=[column], outputCol="features")
               .transform(baseline.select(column)).persist())
+    def fit(attempt: int):
+        return GaussianMixture(k=k, seed=seed + attempt, maxIter=max_iter, featuresCol="features").fit(points)
+
     try:
-        best = None
-        for attempt in range(restarts):
-            model = GaussianMixture(k=k, seed=seed + attempt, maxIter=max_iter,
-                                    featuresCol="features").fit(points)
-            if best is None or model.summary.logLikelihood > best.summary.logLikelihood:
-                best = model
+        with ThreadPoolExecutor(max_workers=restarts) as pool:
+            models = list(pool.map(fit, range(restarts)))
     finally:
         points.unpersist()
+    best = max(models, key=lambda m: m.summary.logLikelihood)
     # The fitted model is k small rows of parameters.
     params = best.gaussiansDF.collect()
     components = [(i, float(w), float(p["mean"][0]), float(p["cov"].toArray()[0][0]) ** 0.5)
