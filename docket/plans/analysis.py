@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docket.config import DEFAULT_MODEL, NoiseModel
 from docket.operators import labels, matching, specs
-from docket.plans import extraction
+from docket.plans import extraction, matcher_sql
 from docket.session import run_dir
 from docket.sources.tables import read_table
 
@@ -129,3 +129,53 @@ def confidence_by_outcome(spark: SparkSession, tables_dir: str, model: NoiseMode
                  F.percentile_approx(clean("name_confidence"), 0.5).alias("median_name_confidence"),
                  F.avg(clean("value_confidence")).alias("mean_value_confidence"),
                  F.percentile_approx(clean("value_confidence"), 0.5).alias("median_value_confidence")))
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {matcher_sql.VALID_FIELDS.strip()},
+{matcher_sql.DISTINCT_ROWS.strip()},
+{matcher_sql.label_scores().strip()},
+{matcher_sql.CANDIDATES.strip()},
+best AS (SELECT field, likelihood, likelihood / total AS posterior FROM ranked WHERE pick = 1),
+grid AS (SELECT CAST(t1 AS DOUBLE) AS t1, CAST(t2 AS DOUBLE) AS t2
+         FROM (VALUES (0.05), (0.075), (0.1), (0.125)) a(t1), (VALUES (0.5), (0.6), (0.7), (0.8), (0.9)) b(t2))
+SELECT field, t1, t2, count(*) AS n_docs,
+       count(*) FILTER (WHERE likelihood >= t1 AND posterior >= t2) AS n_matched,
+       count(*) FILTER (WHERE likelihood < t1) AS n_absent,
+       count(*) FILTER (WHERE likelihood >= t1 AND posterior < t2) AS n_ambiguous
+FROM best CROSS JOIN grid GROUP BY field, t1, t2
+"""
+
+OUTCOME_SUMMARY_SQL = matcher_sql.extraction() + """
+SELECT field, count(*) AS n_docs, count(*) FILTER (WHERE success) AS n_success,
+       count(*) FILTER (WHERE error_type = 'field name' AND likelihood < 0.1) AS n_absent,
+       count(*) FILTER (WHERE error_type = 'field name' AND likelihood >= 0.1) AS n_ambiguous,
+       count(*) FILTER (WHERE error_type = 'field value') AS n_no_number,
+       count(*) FILTER (WHERE extreme_value_check = false) AS n_extreme_fail,
+       count(*) FILTER (WHERE decimal_place_check = false) AS n_decimal_fail
+FROM results GROUP BY field
+"""
+
+AMBIGUOUS_DOCUMENTS_SQL = f"""
+WITH {matcher_sql.VALID_FIELDS.strip()},
+{matcher_sql.DISTINCT_ROWS.strip()},
+{matcher_sql.label_scores().strip()},
+{matcher_sql.CANDIDATES.strip()},
+best AS (SELECT doc_id, field, field_pos, likelihood, likelihood / total AS posterior FROM ranked WHERE pick = 1),
+competing AS (SELECT doc_id, field_pos, list_sort(list(field_idx)) AS candidate_idx FROM ranked
+              WHERE likelihood >= 0.1 GROUP BY doc_id, field_pos)
+SELECT b.doc_id, b.field, b.likelihood, b.posterior, CAST(len(c.candidate_idx) AS INTEGER) AS n_candidates,
+       c.candidate_idx
+FROM best b JOIN competing c USING (doc_id, field_pos)
+WHERE b.likelihood >= 0.1 AND b.posterior < 0.7
+"""
+
+NEAR_MISS_LABELS_SQL = f"""
+WITH {matcher_sql.VALID_FIELDS.strip()},
+{matcher_sql.DISTINCT_ROWS.strip()},
+{matcher_sql.label_scores().strip()},
+{matcher_sql.LABEL_USAGE.strip()}
+SELECT label, field, distance, likelihood, n_rows, n_docs FROM (
+    SELECT s.label, s.field, CAST(p[1] + p[2] + p[3] AS INTEGER) AS distance, s.likelihood, u.n_rows, u.n_docs
+    FROM scores s JOIN usage u USING (label))
+WHERE distance BETWEEN 1 AND 3 AND likelihood < 0.1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docket.config import DEFAULT_MODEL, NoiseModel
 from docket.functions.text import label
 from docket.operators import history, matching, specs
+from docket.plans import matcher_sql
 from docket.session import run_dir
 from docket.sources.tables import read_table
 
@@ -176,3 +177,35 @@ SELECT bins.bin, s.lo + bins.bin * s.w AS bin_lower, s.lo + (bins.bin + 1) * s.w
        CASE WHEN s.w > 0 THEN coalesce(c.cnt, 0) / (s.n * s.w) END AS density
 FROM bins CROSS JOIN s LEFT JOIN (SELECT bin, count(*) AS cnt FROM b GROUP BY bin) c ON c.bin = bins.bin
 """
+
+EXTRACTED_FIELDS_SQL = matcher_sql.extraction() + f"""
+SELECT {matcher_sql.RESULT_COLUMNS} FROM results
+"""
+
+LABEL_LIKELIHOODS_SQL = f"""
+WITH {matcher_sql.VALID_FIELDS.strip()},
+{matcher_sql.DISTINCT_ROWS.strip()},
+{matcher_sql.label_scores().strip()},
+{matcher_sql.LABEL_USAGE.strip()}
+SELECT s.label, s.field, CAST(p[1] AS INTEGER) AS n_ins, CAST(p[2] AS INTEGER) AS n_del,
+       CAST(p[3] AS INTEGER) AS n_rep, s.likelihood, u.n_rows, u.n_docs
+FROM scores s JOIN usage u USING (label)
+"""
+
+CANDIDATE_POSTERIORS_SQL = f"""
+WITH {matcher_sql.VALID_FIELDS.strip()},
+{matcher_sql.DISTINCT_ROWS.strip()},
+{matcher_sql.label_scores().strip()},
+{matcher_sql.CANDIDATES.strip()}
+SELECT doc_id, field_idx, field, likelihood, likelihood / total AS posterior, pick = 1 AS is_best FROM ranked
+"""
+
+MATCHED_FIELDS_SQL = f"""
+WITH {matcher_sql.VALID_FIELDS.strip()},
+{matcher_sql.DISTINCT_ROWS.strip()},
+{matcher_sql.label_scores().strip()},
+{matcher_sql.CANDIDATES.strip()}
+SELECT doc_id, field, field_idx AS matched_idx, field_name AS matched_name, field_value AS matched_value,
+       likelihood, likelihood / total AS posterior
+FROM ranked WHERE pick = 1
+"""
