@@ -52,8 +52,12 @@ valid_fields AS (
       AND field_pos = (SELECT min(s2.field_pos) FROM field_specs s2 WHERE lower(s2.field) = lower(field_specs.field))
 )"""
 
-DISTINCT_ROWS = """
-rows_once AS (SELECT DISTINCT doc_id, field_idx, field_name, field_value FROM form_rows)"""
+def distinct_rows(source: str = "form_rows") -> str:
+    return f"""
+rows_once AS (SELECT DISTINCT doc_id, field_idx, field_name, field_value FROM {source})"""
+
+
+DISTINCT_ROWS = distinct_rows()
 
 
 def label_scores(rates=(DEFAULT_INS_RATE, DEFAULT_DEL_RATE, DEFAULT_REP_RATE)) -> str:
@@ -85,13 +89,15 @@ RESULT_COLUMNS = ("doc_id, field, field_pos, success, error_type, error_descript
                   "matched_idx, value, extreme_value_check, decimal_place_check")
 
 
-def extraction(rates=(DEFAULT_INS_RATE, DEFAULT_DEL_RATE, DEFAULT_REP_RATE), prelude: str = "") -> str:
+def extraction(rates=(DEFAULT_INS_RATE, DEFAULT_DEL_RATE, DEFAULT_REP_RATE), prelude: str = "",
+               source: str = "form_rows") -> str:
     """The full WITH list for one result per document and field (``results``).
 
-    ``prelude`` adds CTEs ahead of the others (for rates computed in SQL)."""
+    ``prelude`` adds CTEs ahead of the others (rates computed in SQL, or a
+    derived ``source`` of form rows)."""
     t1, t2 = DEFAULT_LIKELIHOOD_THRESHOLD, DEFAULT_POSTERIOR_THRESHOLD
     return f"""WITH {prelude}{VALID_FIELDS.strip()},
-{DISTINCT_ROWS.strip()},
+{distinct_rows(source).strip()},
 {label_scores(rates).strip()},
 {CANDIDATES.strip()},
 {BAND.strip()},
@@ -140,3 +146,22 @@ pair_profiles AS (
 LABEL_USAGE = """
 usage AS (SELECT lower(coalesce(field_name, '')) AS label, count(*) AS n_rows, count(DISTINCT doc_id) AS n_docs
           FROM (SELECT DISTINCT doc_id, field_idx, field_name FROM form_rows) GROUP BY 1)"""
+
+
+# Unicode white space as Python's str.strip() sees it, spelled out for RE2, whose \s is ASCII only.
+_SPACE = r"[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def clean_text(x: str) -> str:
+    return f"replace(regexp_replace({x}, '^{_SPACE}+|{_SPACE}+$', '', 'g'), chr(10), ' ')"
+
+
+FLATTENED_REPLIES = f"""
+flat_lists AS (
+    SELECT doc_id, flatten(list_transform(pages, lambda p: coalesce(p.form_fields, []))) AS fields
+    FROM ocr_replies WHERE parse_error IS NULL AND pages IS NOT NULL),
+flat_rows AS (
+    SELECT doc_id, CAST(field_idx AS INTEGER) AS field_idx, {clean_text("f.name")} AS field_name,
+           f.name_confidence AS name_confidence, {clean_text("f.value")} AS field_value,
+           f.value_confidence AS value_confidence
+    FROM (SELECT doc_id, unnest(fields) AS f, generate_subscripts(fields, 1) - 1 AS field_idx FROM flat_lists))"""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from docket.operators import parsing
+from docket.plans import matcher_sql
 from docket.session import run_dir
 from docket.sources import form_csv
 from docket.sources.tables import read_table
@@ -74,3 +75,13 @@ SELECT code, count(*) AS n_docs FROM (
               WHEN n_fields = 0 THEN 'no fields' END AS code FROM r)
 WHERE code IS NOT NULL GROUP BY code
 """
+
+FLATTENED_REPLIES_SQL = f"""
+WITH {matcher_sql.FLATTENED_REPLIES.strip()}
+SELECT * FROM flat_rows
+"""
+
+# Reading the per-document files back gives the deduplicated form rows.
+FORM_FIELD_CSV_ROUNDTRIP_SQL = """
+SELECT DISTINCT doc_id, field_idx, field_name, name_confidence, field_value, value_confidence FROM form_rows
+"""
