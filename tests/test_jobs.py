@@ -419,3 +419,24 @@ def test_extract_and_publish_matches_its_parts(spark, small_tables, scratch):
             assert r.ticket is None and r.image_url is None
             assert r.error == ("Image cannot be found" if not names else "Cannot reconcile filename to unique image")
     assert len(os.listdir(os.path.join(out, "outbox"))) == posted
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab.JPGpngjeJ é")), max_size=9)),
+                min_size=1, max_size=40))
+def test_intake_name_rules(spark, names):
+    events = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "upload_seq long, object_name string")
+    got = {r.upload_seq: r for r in intake_ops.with_decision(events).collect()}
+    for i, name in enumerate(names):
+        r = got[i]
+        if not name:
+            assert r.reject_reason == "name is not provided. Make sure you have property name in the request"
+            continue
+        ext = name.split(".", 1)[1] if "." in name else name
+        ok = ext in ("png", "jpeg", "jpg")
+        assert r.accepted == ok
+        assert r.reject_reason == (None if ok else f"File format {ext} is not supported")
