@@ -440,3 +440,12 @@ def test_intake_name_rules(spark, names):
         ok = ext in ("png", "jpeg", "jpg")
         assert r.accepted == ok
         assert r.reject_reason == (None if ok else f"File format {ext} is not supported")
+
+
+def test_result_records_as_json_lines(spark, small_tables, scratch):
+    records = publishing.write_results(spark, small_tables, out_dir=os.path.join(scratch, "w"))
+    path = os.path.join(scratch, "lines")
+    publishing.write_result_files(records, path, per_document=False)
+    lines = [json.loads(r.value) for r in spark.read.text(path).collect()]
+    want = {r.doc_id: json.loads(r.body) for r in records.collect()}
+    assert {x["doc_id"]: x["result"] for x in lines} == want and len(lines) == len(want)
