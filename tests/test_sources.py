@@ -135,3 +135,31 @@ def test_clean_text_matches_python_strip(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for t, got in zip(texts, [r.c for r in df.select(clean_text("t").alias("c")).collect()]):
         assert got == t.strip().replace("\n", " ")
+
+
+class RefusingTransport:
+    """A made-up ticket service that refuses every post."""
+
+    def post(self, key, doc_id, ticket):
+        return 503
+
+
+def test_refused_ticket_fails_the_batch(spark):
+    import pytest
+    from docket.sources.tickets import post_tickets
+    tickets = spark.createDataFrame([("k1", "d1", '{"a": 1}')], "idempotency_key string, doc_id string, ticket string")
+    with pytest.raises(Exception) as err:
+        post_tickets(tickets, RefusingTransport)
+    assert "refused with status 503" in str(err.value)
+
+
+def test_folder_transport_is_idempotent(spark, scratch):
+    from docket.sources.tickets import FolderTransport, post_tickets
+    folder = os.path.join(scratch, "outbox")
+    tickets = spark.createDataFrame([("k1", "d1", '{"a": 1}'), ("k2", "d2", '{"b": 2}')],
+                                    "idempotency_key string, doc_id string, ticket string")
+    post_tickets(tickets, lambda: FolderTransport(folder))
+    post_tickets(tickets, lambda: FolderTransport(folder))
+    assert sorted(os.listdir(folder)) == ["k1.json", "k2.json"]
+    with open(os.path.join(folder, "k1.json")) as handle:
+        assert json.load(handle) == {"idempotency_key": "k1", "doc_id": "d1", "ticket": {"a": 1}}
