@@ -163,3 +163,17 @@ def test_folder_transport_is_idempotent(spark, scratch):
     assert sorted(os.listdir(folder)) == ["k1.json", "k2.json"]
     with open(os.path.join(folder, "k1.json")) as handle:
         assert json.load(handle) == {"idempotency_key": "k1", "doc_id": "d1", "ticket": {"a": 1}}
+
+
+def test_flat_form_csv_files(spark, scratch):
+    folder = os.path.join(scratch, "flat")
+    os.makedirs(folder)
+    # Made-up per-document files as a parser stage stores them.
+    with open(os.path.join(folder, "doc 1%.csv"), "w") as handle:
+        handle.write(form_csv.HEADER + '\n0,"Total Weight:",0.9,"1,964.688 Kgs",0.8\n1,,0.5,"",0.1\n')
+    with open(os.path.join(folder, "d2.csv"), "w") as handle:
+        handle.write(form_csv.HEADER + '\n0,"Net\nWeight",0.25,12.500,NaN\n')
+    rows = sorted(map(tuple, form_csv.read_form_csv_files(spark, folder).collect()), key=lambda r: (r[0], r[1]))
+    assert rows[0] == ("d2", 0, "Net\nWeight", 0.25, "12.500", rows[0][5]) and rows[0][5] != rows[0][5]
+    assert rows[1] == ("doc 1%", 0, "Total Weight:", 0.9, "1,964.688 Kgs", 0.8)
+    assert rows[2] == ("doc 1%", 1, None, 0.5, "", 0.1)
