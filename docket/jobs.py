@@ -51,6 +51,7 @@ JOBS = {
     "extract_and_publish": publishing.extract_and_publish,
     "resolve_images": publishing.resolve_images,
     "document_status": publishing.document_status,
+    "stage_latency": publishing.stage_latency,
     "stream_intake": streaming.stream_intake,
     "stream_extraction": streaming.stream_extraction,
     "stream_form_rows_extraction": streaming.stream_form_rows_extraction,

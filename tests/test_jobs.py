@@ -449,3 +449,30 @@ def test_result_records_as_json_lines(spark, small_tables, scratch):
     lines = [json.loads(r.value) for r in spark.read.text(path).collect()]
     want = {r.doc_id: json.loads(r.body) for r in records.collect()}
     assert {x["doc_id"]: x["result"] for x in lines} == want and len(lines) == len(want)
+
+
+def test_stage_latency(spark, small_tables):
+    import numpy as np
+    nm = _pdf(spark, small_tables, "name_map")
+    up = _pdf(spark, small_tables, "upload_log")
+    first = up.groupby("object_name")["received_at"].min()
+    docs = {u.split(".", 1)[0]: first.get(o) for o, u in zip(nm["original_name"], nm["unique_name"])}
+    replies = _pdf(spark, small_tables, "ocr_replies")
+    results_ = _pdf(spark, small_tables, "result_files")
+    results_["doc_id"] = results_["file_name"].str.split(".", n=1).str[0]
+    written = results_.groupby("doc_id")["written_at"].min()
+    spans = {"reply": [(t - docs[d]).total_seconds() / 3600 for d, t in zip(replies["doc_id"], replies["parsed_at"])
+                       if d in docs and docs[d] is not None and not pd.isna(docs[d])],
+             "result": [(t - docs[d]).total_seconds() / 3600 for d, t in written.items()
+                        if d in docs and docs[d] is not None and not pd.isna(docs[d])]}
+    got = {r.stage: r for r in publishing.stage_latency(spark, small_tables).collect()}
+    for stage, values in spans.items():
+        if not values:
+            continue
+        r = got[stage]
+        assert r.n_docs == len(values) and r.n_negative == sum(v < 0 for v in values)
+        ordered = sorted(values)
+        ranks = [i + 1 for i, v in enumerate(ordered) if abs(v - r.p50_hours) < 1e-9]
+        assert ranks and any(abs(k - math.ceil(0.5 * len(values))) <= 1 for k in ranks)
+        assert min(abs(v - r.p99_hours) for v in ordered) < 1e-9
+        assert r.p50_hours <= r.p90_hours <= r.p99_hours <= np.max(values) + 1e-9
