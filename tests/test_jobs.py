@@ -476,3 +476,16 @@ def test_stage_latency(spark, small_tables):
         assert ranks and any(abs(k - math.ceil(0.5 * len(values))) <= 1 for k in ranks)
         assert min(abs(v - r.p99_hours) for v in ordered) < 1e-9
         assert r.p50_hours <= r.p90_hours <= r.p99_hours <= np.max(values) + 1e-9
+
+
+def test_taken_id_is_minted_again(spark):
+    names = spark.createDataFrame([("new.jpg",), ("other.png",)], "object_name string")
+    first = {r.object_name: r.id for r in names.select(
+        "object_name", intake_ops.minted_id(F.col("object_name"), F.lit(0)).alias("id")).collect()}
+    # A registered name already holds the id "new.jpg" would get first.
+    name_map = spark.createDataFrame([("old.jpg", first["new.jpg"] + ".jpg")], "original_name string, unique_name string")
+    got = {r.object_name: r for r in intake_ops.assign_unique_names(names, name_map).collect()}
+    assert got["new.jpg"].is_new_name and not got["new.jpg"].unique_name.startswith(first["new.jpg"])
+    assert got["other.png"].unique_name == first["other.png"] + ".png"
+    again = {r.object_name: r.unique_name for r in intake_ops.assign_unique_names(names, name_map).collect()}
+    assert again == {k: v.unique_name for k, v in got.items()}
