@@ -38,6 +38,8 @@ from docket.session import shared_dir
 # Score tables up to this many rows are sent whole to every task.
 BROADCAST_SCORE_ROWS = 2_000_000
 
+# Error types and refusal texts that result records carry; consumers of the
+# records match on them, so they are kept word for word.
 FIELD_NAME_ERROR = "field name"
 FIELD_VALUE_ERROR = "field value"
 ABSENT_MESSAGE = "No extracted field name with sufficiently high likelihood. Threshold: {t}. Actual: "
