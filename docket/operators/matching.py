@@ -13,9 +13,10 @@ Plan shape, chosen for very large inputs:
 * Labels repeat across documents, so edit profiles are computed once per
   distinct (label, field), reading only the name column, and the score
   table is checkpointed to the shared folder.
-* That score table is broadcast only when its row count is under a limit;
-  otherwise rows and scores are joined by label with a shuffle, where
-  adaptive execution splits a hot label's partition.
+* That score table is broadcast only when its estimated size (measured on
+  the written table) is under a limit; otherwise rows and scores are joined
+  by label with a shuffle, where adaptive execution splits a hot label's
+  partition.
 * Exact repeats of a row are removed by a hash ``distinct`` over the columns
   read (``doc_id, field_idx, field_name, field_value``), which spreads even a
   document holding a large share of all rows over every task.
@@ -35,8 +36,11 @@ from docket.functions.text import label
 from docket.operators.extractors import apply_extractor
 from docket.session import shared_dir
 
-# Score tables up to this many rows are sent whole to every task.
-BROADCAST_SCORE_ROWS = 2_000_000
+# Score tables up to this estimated size are sent whole to every task.
+BROADCAST_SCORE_BYTES = 128 * 1024 * 1024
+# Fixed per-row cost of a score row in the broadcast hash relation
+# (field position, likelihood, row and hash-table overhead), in bytes.
+SCORE_ROW_OVERHEAD = 64
 
 # Error types and refusal texts that result records carry; consumers of the
 # records match on them, so they are kept word for word.
@@ -110,27 +114,32 @@ def observed_labels(form_rows: DataFrame) -> DataFrame:
 
 def scored_label_table(labels: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL):
     """The score table for the distinct labels of ``labels``, materialized,
-    and its size."""
+    and its estimated size in bytes (one job over the written table)."""
     scores = materialize(score_labels(labels, fields, model)
                          .select("label", "field_pos", "field", "extractor", "n_ins", "n_del", "n_rep",
                                  "likelihood"))
-    return scores, scores.count()
+    text = F.coalesce(F.sum(F.octet_length("label") + F.octet_length("field")
+                            + F.coalesce(F.octet_length("extractor"), F.lit(0))), F.lit(0))
+    size = scores.agg((F.count("*") * F.lit(SCORE_ROW_OVERHEAD) + text).alias("bytes")).first()["bytes"]
+    return scores, int(size)
 
 
 def candidates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL,
-               broadcast_rows: int = BROADCAST_SCORE_ROWS, labels: DataFrame | None = None,
+               broadcast_bytes: int = BROADCAST_SCORE_BYTES, labels: DataFrame | None = None,
                scored: tuple | None = None) -> DataFrame:
     """Every distinct row paired with every field and its likelihood:
     ``doc_id, field_idx, field_name, field_value, label, field_pos, field, likelihood``.
 
     ``labels`` (any table with a ``label`` column) saves deriving the
     vocabulary from the deduplicated rows; ``scored`` passes a score table
-    and its size that were already built.
+    and its size that were already built. The table is broadcast when its
+    estimated size is at most ``broadcast_bytes``; otherwise it is joined by
+    label with a shuffle.
     """
-    scores, n_scores = scored or scored_label_table(
+    scores, size = scored or scored_label_table(
         labels if labels is not None else observed_labels(rows), fields, model)
     scores = scores.select("label", "field_pos", "field", "extractor", "likelihood")
-    side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
+    side = F.broadcast(scores) if size <= broadcast_bytes else scores
     return labelled_rows(rows).join(side, "label")
 
 
