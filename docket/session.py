@@ -79,10 +79,7 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     fresh sub-folder of the shared folder. Nothing is ever cleared."""
     if out_dir:
         return out_dir.rstrip("/")
-    path = os.path.join(shared_dir(spark), "docket-runs", job, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(shared_dir(spark), "docket-runs", job, uuid.uuid4().hex)
 
 
 _SHIPPED: set[str] = set()
@@ -91,7 +88,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files``
     would), once per application. Needed before jobs that run Python on
-    executors: ``mapInPandas`` parsers and ticket posting."""
+    executors."""
     import zipfile
 
     sc = spark.sparkContext
@@ -99,8 +96,8 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED or not os.path.isdir(package_dir):
         # Already shipped, or imported from an archive the cluster already has.
         return
-    folder = run_dir(spark, "py-files")
-    archive = os.path.join(folder, "docket.zip")
+    # Spark itself hands the file to the executors, so the driver's own disk will do.
+    archive = os.path.join(tempfile.mkdtemp(prefix="docket-py-"), "docket.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
