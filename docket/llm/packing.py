@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from docket.llm import words
 from docket.llm.tables import map_arrow, stored
-from docket.llm.tokens import Encoder, load
+from docket.llm.tokens import encoder, load
 
 SEQUENCE_TOKENS = 4096
 GRADE = 16
@@ -39,13 +39,13 @@ def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
     task's pieces of that grade."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = Encoder(tokenizer), TaskContext.get().partitionId()
+        known, task = encoder(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(SEQUENCE_TOKENS // GRADE + 1, np.int64)
         for batch in words.slices(batches):
-            ids, at = encoder.encode(batch["text"])
+            ids, at = known.encode(batch["text"])
             rows = []
             for doc, low, high in zip(batch["doc_id"].to_pylist(), at[:-1], at[1:]):
-                whole = ids[low:high].tobytes() + END_ID.to_bytes(4, "little")
+                whole = ids[low:high].astype("<u4").tobytes() + END_ID.to_bytes(4, "little")
                 n = len(whole) // 4
                 for start in range(0, n, SEQUENCE_TOKENS):
                     length = min(SEQUENCE_TOKENS, n - start)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from docket.llm import words
 from docket.llm.tables import map_arrow, stored
-from docket.llm.tokens import Encoder, load
+from docket.llm.tokens import encoder, load
 from docket.session import run_dir
 from docket.sources.files import new_file, open_file
 
@@ -157,7 +157,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     definition = load(tokenizer_path, "byte_bpe_50k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, ids, owners, sizes = Encoder(definition), 0, [], [], []
+        known, part, ids, owners, sizes = encoder(definition), 0, [], [], []
 
         def shard() -> pa.RecordBatch:
             path = f"{folder}/{uuid.uuid4().hex}.tokens"
@@ -167,7 +167,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
             return pa.RecordBatch.from_pylist([{"path": path, "first_doc": owners[0], "part": part, "tokens": len(flat)}])
 
         for batch in words.slices(batches):
-            found, at = encoder.encode(batch["text"])
+            found, at = known.encode(batch["text"])
             ids.append(np.insert(found, at[1:], END_ID).astype(np.uint32))
             owners += batch["doc_id"].to_pylist()
             sizes += (np.diff(at) + 1).tolist()

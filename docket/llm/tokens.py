@@ -9,6 +9,8 @@ is tokenized once by a worker, and texts are put together from ids by numpy.
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow as pa
 from docket.llm.words import buffer
 
 #: Pieces whose ids a worker keeps, the latest used at least. About 200 bytes each.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 1_600_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -49,8 +51,15 @@ def _pieces(text: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return pieces, np.searchsorted(places, at)
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The worker's encoder, which its later tasks use again."""
+    return Encoder(definition)
+
+
 class Encoder:
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -61,24 +70,27 @@ class Encoder:
     def _ids(self, pieces: np.ndarray) -> list[bytes]:
         if len(self.known) > CACHED_PIECES // 2:
             self.known, self.older = {}, self.known
-        found = [self.known.get(x) for x in pieces]
-        for i, x in enumerate(found):
-            if x is None:
-                ids = self.older.pop(pieces[i], None)
-                if ids is None:
-                    ids = np.array(self.tokenizer.encode(pieces[i].decode(), add_special_tokens=False).ids, "<u4").tobytes()
-                found[i] = self.known[pieces[i]] = ids
-        return found
+        known, older = self.known, self.older
+        new = []
+        for x in pieces:
+            if x not in known:
+                if x in older:
+                    known[x] = older.pop(x)
+                else:
+                    new.append(x)
+        for x, found in zip(new, self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)):
+            known[x] = array("I", found.ids).tobytes()
+        return [known[x] for x in pieces]
 
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with
         their number at the end. A null text has none."""
         if not len(text) or not (pieces := _pieces(text))[0]:
-            return np.zeros(0, "<u4"), np.zeros(len(text) + 1, np.int64)
+            return np.zeros(0, np.uint32), np.zeros(len(text) + 1, np.int64)
         coded, first = pieces[0].dictionary_encode(), pieces[1]
         ids = self._ids(coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), "<u4")
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         which = coded.indices.to_numpy()
         size = sizes[which]
         ends = np.cumsum(size)
