@@ -22,6 +22,7 @@ CACHED_PIECES = 1_600_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
+_ACCENTED = ~np.isin(np.arange(256), [0x97, 0xB7])  # all but the signs for times and divided by
 _MARK = np.isin(np.arange(256), list(b",."))
 _GAP = np.isin(np.arange(256), list(b" \n"))
 # Bytes that end no white space. U+00A0, U+2003 and others end in some of the rest.
@@ -42,7 +43,9 @@ def _pieces(text: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     part = data[low:high]
     last, here = part[:-1], part[1:]
     cut = np.zeros(len(part) + 1, bool)
-    cut[1:-1] = (_GAP[here] & _WORD_END[last]) | (_MARK[here] & _LETTER[last])
+    accented = np.zeros(len(last), bool)  # after U+00C0 to U+00FF
+    accented[1:] = last[:-1] == 0xC3
+    cut[1:-1] = (_GAP[here] & (_WORD_END[last] | accented)) | (_MARK[here] & (_LETTER[last] | accented & _ACCENTED[last]))
     cut[at - low] = True
     places = np.flatnonzero(cut) + low
     places = places.astype(np.int32 if high < 2**31 else np.int64)

@@ -23,7 +23,7 @@ def plain(path):
 @pytest.mark.parametrize("path", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_whole_text(path, monkeypatch):
     rng = random.Random(3)
-    signs = [" ", " ", "a", "b'", "'s", "É", "\n", "\t", " ", " ", "　", "1", ",", ".", "!", "́", "\x1c", "ß", "à", "<|endoftext|>"]
+    signs = [" ", " ", "a", "b'", "'s", "É", "\n", "\t", " ", " ", "　", "1", ",", ".", "!", "́", "\x1c", "ß", "à", "×", "÷", "é", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(rng.choice(signs) for _ in range(rng.randrange(12))) for _ in range(4000)]
     encode, encoder = plain(path), tokens.Encoder(tokens.load(None, path))
     monkeypatch.setattr(tokens, "CACHED_PIECES", 100)
