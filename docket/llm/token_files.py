@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from docket.llm import words
 from docket.llm.tables import map_arrow, stored
-from docket.llm.tokens import encoder, load
+from docket.llm.tokens import SLICE_BYTES, encoder, load
 from docket.session import run_dir
 from docket.sources.files import new_file, open_file
 
@@ -50,7 +50,7 @@ def write_shard(out, ids: np.ndarray, docs: list, sizes: list[int]) -> None:
         before = [0, *np.cumsum([np.count_nonzero(ones[i : i + BLOCK_BITS]) for i in range(0, len(ones), BLOCK_BITS)]).tolist()]
         planes.append({"digit": digit, "ones": before, "bytes": [len(x) for x in packed]})
         blocks += packed
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
     directory = pack.compress(json.dumps({"tokens": len(ids), "docs": docs, "sizes": sizes, "planes": planes}).encode())
     out.write(MAGIC + len(directory).to_bytes(8, "little") + directory)
     for block in blocks:
@@ -144,8 +144,8 @@ class TokenFile:
             bits = b"".join(self.unpack.decompress(packed[b - n : b]) for b, n in zip(ends, plane["bytes"]))
             ones = np.unpackbits(np.frombuffer(bits, np.uint8), count=self.tokens).astype(bool)
             zeros, order = self._zeros(level), np.empty_like(ids)
-            order[~ones] = ids[:zeros]
-            order[ones] = ids[zeros:] | ids.dtype.type(1 << plane["digit"])
+            order[np.flatnonzero(~ones)] = ids[:zeros]
+            order[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << plane["digit"])
             ids = order
         return ids
 
@@ -166,7 +166,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
                 write_shard(out, flat, owners, sizes)
             return pa.RecordBatch.from_pylist([{"path": path, "first_doc": owners[0], "part": part, "tokens": len(flat)}])
 
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, SLICE_BYTES):
             found, at = known.encode(batch["text"])
             ids.append(np.insert(found, at[1:], END_ID).astype(np.uint32))
             owners += batch["doc_id"].to_pylist()

@@ -19,6 +19,8 @@ from docket.llm.words import buffer
 
 #: Pieces whose ids a worker keeps, the latest used at least. About 200 bytes each.
 CACHED_PIECES = 1_600_000
+#: Text to encode at a time: the more, the fewer pieces are looked up.
+SLICE_BYTES = 1 << 22
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True

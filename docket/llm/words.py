@@ -118,11 +118,11 @@ def windows(words: Spans, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(found)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about ``SLICE_BYTES`` of text, whole rows each."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``size`` bytes of ``text``, whole rows each."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(piece)]
         for low, high in zip(cuts[:-1], cuts[1:]):
             if high > low:
