@@ -35,6 +35,15 @@ _ANY = "|".join(f"(?:{x})" for x in PATTERNS.values())
 FIRST_DATE, DATE_SIDES = "1900-01-01", (256, 285)  # up to 2099-10-03
 
 
+# Each kind needs one of these, which is quickly seen.
+_HINT = "[0-9@=]|AKIA"
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _permuted(values: Column, sizes: Column, key: Column) -> Column:
     """Permute an array of numbers, each below its own size. By turns, one
     half is shifted by a keyed hash of the other."""
@@ -45,25 +54,30 @@ def _permuted(values: Column, sizes: Column, key: Column) -> Column:
 
     def turn(s: Column, i: Column) -> Column:
         code = F.sha2(F.concat_ws("|", key, i.cast("string"), F.array_join(s["b"].cast("array<string>"), ",")), 256)
-        shift = lambda at: F.conv(F.substring(code, F.pmod(at, F.lit(8)) * 8 + 1, F.lit(8)), 16, 10).cast("long")
-        return F.struct(s["b"].alias("a"), F.transform(s["a"], lambda x, at: F.pmod(x + shift(at), F.get(s["m"], at)).cast("int")).alias("b"),
-                        s["n"].alias("m"), s["m"].alias("n"))
+        shift = lambda code, at: F.conv(F.substring(code, F.pmod(at, F.lit(8)) * 8 + 1, F.lit(8)), 16, 10).cast("long")
+        shifted = _once(code, lambda c: F.transform(s["a"], lambda x, at: F.pmod(x + shift(c, at), F.get(s["m"], at)).cast("int")))
+        return F.struct(s["b"].alias("a"), shifted.alias("b"), s["n"].alias("m"), s["m"].alias("n"))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: F.concat(s["a"], s["b"]))
 
 
 def _characters(text: Column, key: Column) -> Column:
     """Permute letters and digits, each within its kind; the rest stays."""
-    plain = F.regexp_replace(text, "[^A-Za-z0-9]", "")
-    letters = F.when(plain.rlike("^[0-9a-f]*$"), 6).otherwise(26)  # hexadecimal stays so
-    chars = F.filter(F.split(plain, ""), lambda c: c != "")
     base = lambda c: F.when(c.between("0", "9"), 48).when(c.between("a", "z"), 97).otherwise(65)
-    new = _permuted(F.transform(chars, lambda c: F.ascii(c) - base(c)), F.transform(chars, lambda c: F.when(c.between("0", "9"), 10).otherwise(letters)), key)
-    # "%s" for each letter and digit, to be filled in with its successor.
-    filled = F.zip_with(chars, new, lambda c, v: F.char(base(c) + v))
-    places = F.filter(F.split(text, ""), lambda c: c != "")
-    at = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), "[^A-Za-z0-9]", "")) - 1
-    return F.array_join(F.transform(places, lambda c, i: F.when(c.rlike("[A-Za-z0-9]"), F.get(filled, at(i))).otherwise(c)), "")
+
+    def successors(plain: Column) -> Column:
+        letters = F.when(plain.rlike("^[0-9a-f]*$"), 6).otherwise(26)  # hexadecimal stays so
+        chars = F.filter(F.split(plain, ""), lambda c: c != "")
+        new = _permuted(F.transform(chars, lambda c: F.ascii(c) - base(c)),
+                        F.transform(chars, lambda c: F.when(c.between("0", "9"), 10).otherwise(letters)), key)
+        return F.array_join(F.zip_with(chars, new, lambda c, v: F.char(base(c) + v)), "")
+
+    # What lies between the letters and digits goes back to its place.
+    plain = F.regexp_replace(text, "[^A-Za-z0-9]", "")
+    before = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), "[^A-Za-z0-9]", ""))
+    return _once(_once(plain, successors), lambda new: F.array_join(F.transform(
+        F.filter(F.split(text, ""), lambda c: c != ""),
+        lambda c, i: F.when(c.rlike("[A-Za-z0-9]"), F.substring(new, before(i), F.lit(1))).otherwise(c)), ""))
 
 
 def _after(text: Column, head: str, key: Column) -> Column:
@@ -78,10 +92,10 @@ def _email(text: Column, key: Column) -> Column:
 
 
 def _card(text: Column, key: Column) -> Column:
-    body = _characters(F.substring(text, F.lit(1), F.length(text) - 1), key)
-    digits = F.regexp_replace(body, "[^0-9]", "")
-    check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(digits, d.cast("string"))))
-    return F.when(F.call_function("luhn_check", F.regexp_replace(text, "[^0-9]", "")), F.concat(body, F.get(check, F.lit(0)).cast("string"))).otherwise(text)
+    right = lambda x: F.call_function("luhn_check", F.regexp_replace(x, "[^0-9]", ""))
+    ends = lambda body: F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string")))
+    new = _once(_characters(F.substring(text, F.lit(1), F.length(text) - 1), key), lambda body: F.get(F.filter(ends(body), right), F.lit(0)))
+    return F.when(right(text), new).otherwise(text)
 
 
 def _address(text: Column, key: Column) -> Column:
@@ -94,8 +108,8 @@ def _social(text: Column, key: Column) -> Column:
     """Area 001 to 899 but for 666, group from 01, serial from 0001."""
     area, group, serial = (F.substring(text, at, n).cast("int") for at, n in ((1, 3), (5, 2), (8, 4)))
     new = _permuted(F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1), F.array(F.lit(898), F.lit(99), F.lit(9999)), key)
-    place = F.get(new, F.lit(0))
-    shown = F.format_string("%03d-%02d-%04d", place + F.when(place >= 665, 2).otherwise(1), F.get(new, F.lit(1)) + 1, F.get(new, F.lit(2)) + 1)
+    shown = _once(new, lambda x: F.format_string(
+        "%03d-%02d-%04d", x[0] + F.when(x[0] >= 665, 2).otherwise(1), x[1] + 1, x[2] + 1))
     return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), shown).otherwise(text)
 
 
@@ -105,7 +119,7 @@ def _date(text: Column, key: Column) -> Column:
     for pattern, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy")):
         day = F.datediff(F.try_to_timestamp(text, F.lit(form)).cast("date"), F.lit(FIRST_DATE).cast("date"))
         new = _permuted(F.array(F.floor(day / low).cast("int"), F.pmod(day, F.lit(low)).cast("int")), F.array(F.lit(high), F.lit(low)), key)
-        moved = F.date_format(F.date_add(F.lit(FIRST_DATE).cast("date"), (F.get(new, F.lit(0)) * low + F.get(new, F.lit(1))).cast("int")), form)
+        moved = F.date_format(_once(new, lambda x: F.date_add(F.lit(FIRST_DATE).cast("date"), x[0] * low + x[1])), form)
         shown = F.when(text.rlike(pattern) & day.between(0, high * low - 1), moved).otherwise(shown)
     return shown
 
@@ -128,4 +142,4 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
     between = F.split(text, _ANY, -1)
     changed = F.array_join(F.zip_with(between, F.transform(found, lambda x: pseudonym(x, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn("text", F.when(text.rlike(_ANY), changed).otherwise(text))
+    return docs.withColumn("text", F.when(text.rlike(_HINT) & text.rlike(_ANY), changed).otherwise(text))

@@ -90,7 +90,8 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     which is lowest for text most like the documents in ``target_ids``."""
     half = F.pmod(F.coalesce(F.xxhash64("doc_id"), F.lit(0)), F.lit(2)).cast("int").alias("half")
     chosen = target_ids.select(F.col("doc_id").alias("chosen")).distinct()
-    marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen"), "left")
+    # Sorted on both sides at any size, as the ids can be too many to send to every task.
+    marked = docs.select("doc_id", "text").join(chosen.hint("merge"), F.col("doc_id") == F.col("chosen"), "left")
     counts = docs.sparkSession.sparkContext.broadcast(
         count(marked.select(half, F.col("chosen").isNotNull().cast("int").alias("target"), "text")))  # of fixed size
 
