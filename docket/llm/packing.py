@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from docket.llm import words
 from docket.llm.tables import map_arrow, stored
-from docket.llm.tokens import SLICE_BYTES, encoder, load
+from docket.llm.tokens import encoder, load
 
 SEQUENCE_TOKENS = 4096
 GRADE = 16
@@ -41,7 +41,7 @@ def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task = encoder(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(SEQUENCE_TOKENS // GRADE + 1, np.int64)
-        for batch in words.slices(batches, SLICE_BYTES):
+        for batch in words.slices(batches, 1 << 21):
             ids, at = known.encode(batch["text"])
             rows = []
             for doc, low, high in zip(batch["doc_id"].to_pylist(), at[:-1], at[1:]):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from docket.llm import words
 from docket.llm.tables import map_arrow, stored
-from docket.llm.tokens import SLICE_BYTES, encoder, load
+from docket.llm.tokens import encoder, load
 from docket.session import run_dir
 from docket.sources.files import new_file, open_file
 
@@ -36,6 +36,9 @@ MAGIC = b"WAVELET1"
 BLOCK_BITS = 1 << 18
 SHARD_TOKENS = 1 << 23
 END_ID = 2
+#: Text to encode at a time, and pieces whose ids are kept: the more, the fewer are tokenized.
+SLICE_BYTES = 1 << 22
+CACHED_PIECES = 1_600_000
 
 
 def write_shard(out, ids: np.ndarray, docs: list, sizes: list[int]) -> None:
@@ -157,7 +160,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     definition = load(tokenizer_path, "byte_bpe_50k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part, ids, owners, sizes = encoder(definition), 0, [], [], []
+        known, part, ids, owners, sizes = encoder(definition, CACHED_PIECES), 0, [], [], []
 
         def shard() -> pa.RecordBatch:
             path = f"{folder}/{uuid.uuid4().hex}.tokens"

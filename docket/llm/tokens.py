@@ -17,10 +17,8 @@ import pyarrow as pa
 
 from docket.llm.words import buffer
 
-#: Pieces whose ids a worker keeps, the latest used at least. About 200 bytes each.
-CACHED_PIECES = 1_600_000
-#: Text to encode at a time: the more, the fewer pieces are looked up.
-SLICE_BYTES = 1 << 22
+#: Pieces whose ids a worker keeps, the latest used at least. About 150 bytes each.
+CACHED_PIECES = 600_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -57,23 +55,23 @@ def _pieces(text: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, pieces: int = CACHED_PIECES) -> Encoder:
     """The worker's encoder, which its later tasks use again."""
-    return Encoder(definition)
+    return Encoder(definition, pieces)
 
 
 class Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, pieces: int = CACHED_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.most = Tokenizer.from_str(definition), pieces
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def _ids(self, pieces: np.ndarray) -> list[bytes]:
-        if len(self.known) > CACHED_PIECES // 2:
+        if len(self.known) > self.most // 2:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
         new = []

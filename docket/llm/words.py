@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; numpy needs about 30 times that.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SEGMENT_BYTES = 1 << 19
 
 _BYTES = np.arange(256)

@@ -21,12 +21,11 @@ def plain(path):
 
 
 @pytest.mark.parametrize("path", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_those_of_the_whole_text(path, monkeypatch):
+def test_ids_equal_those_of_the_whole_text(path):
     rng = random.Random(3)
     signs = [" ", " ", "a", "b'", "'s", "É", "\n", "\t", " ", " ", "　", "1", ",", ".", "!", "́", "\x1c", "ß", "à", "×", "÷", "é", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(rng.choice(signs) for _ in range(rng.randrange(12))) for _ in range(4000)]
-    encode, encoder = plain(path), tokens.Encoder(tokens.load(None, path))
-    monkeypatch.setattr(tokens, "CACHED_PIECES", 100)
+    encode, encoder = plain(path), tokens.Encoder(tokens.load(None, path), 100)
     for part in (texts[:50], texts[50:], [None], []):
         ids, at = encoder.encode(pa.array(part, pa.string()))
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [encode(x) for x in part]
