@@ -170,8 +170,12 @@ def fit_mixture(baseline: DataFrame, k: int = 3, column: str = "weight", seed: i
     log(sum of p_k N(x; mu_k, s_k)), so the components are real modes. EM
     finds a local optimum that depends on its random start, so it is run
     from ``restarts`` starts and the fit with the highest log-likelihood is
-    kept. The points are cached for the restarts.
+    kept. The points are cached for the restarts. An empty history has no
+    components.
     """
+    if baseline.isEmpty():
+        return baseline.sparkSession.createDataFrame(
+            [], "component int, weight double, mean double, std double, log_likelihood double")
     from pyspark.ml.clustering import GaussianMixture
     from pyspark.ml.feature import VectorAssembler
 

@@ -32,31 +32,11 @@ def label_cardinality(form_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("doc_id", rsd).alias("n_docs"))
 
 
-def frequent_labels(form_rows: DataFrame, k: int = 20, sample_rows: int = 1_000_000,
-                    min_share: float = 0.0005, seed: int = 17) -> DataFrame:
+def frequent_labels(form_rows: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent labels over all rows, repeats included:
-    ``label, n_rows``.
-
-    Up to ``sample_rows`` rows the labels are counted directly (one
-    map-side-combined aggregation). Beyond that a sample of about
-    ``sample_rows`` rows nominates every label holding at least
-    ``min_share`` of the sample (so at most ``1 / min_share`` labels), and
-    only those are counted over every row, through a broadcast of that
-    bounded set; the full pass then shuffles almost nothing. A label holding
-    0.2 % of the rows is expected about 2,000 times in a sample of a million,
-    four times the nomination mark of 500, so the labels a top list must
-    show are nominated; counts are exact for every label reported.
-    """
-    labels = form_rows.select(label("field_name").alias("label"))
-    ranked = lambda df: df.orderBy(F.col("n_rows").desc(), F.col("label").asc()).limit(k)
-    n = form_rows.count()
-    if n <= sample_rows:
-        return ranked(labels.groupBy("label").agg(F.count("*").alias("n_rows")))
-    mark = max(1, int(min_share * sample_rows))
-    nominated = (labels.sample(fraction=sample_rows / n, seed=seed).groupBy("label")
-                 .agg(F.count("*").alias("c")).filter(F.col("c") >= mark).select("label"))
-    counted = labels.join(F.broadcast(nominated), "label").groupBy("label").agg(F.count("*").alias("n_rows"))
-    return ranked(counted)
+    ``label, n_rows``. One scan, counted before the shuffle."""
+    return (form_rows.groupBy(label("field_name").alias("label")).agg(F.count("*").alias("n_rows"))
+            .orderBy(F.col("n_rows").desc(), F.col("label").asc()).limit(k))
 
 
 def near_miss_labels(label_scores: DataFrame, threshold: float = 0.1, max_distance: int = 3) -> DataFrame:

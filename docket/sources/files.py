@@ -13,6 +13,9 @@ import uuid
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from docket.session import ship_package
 
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
@@ -40,3 +43,15 @@ def open_file(path: str):
     """Open ``path`` for random reads."""
     store, name = resolve(path)
     return store.open_input_file(name)
+
+
+def write_named(rows: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` to the file ``name`` in ``folder``."""
+
+    def write(part) -> None:
+        for row in part:
+            with new_file(f"{folder}/{row['name']}") as out:
+                out.write(row["content"].encode())
+
+    ship_package(rows.sparkSession)
+    rows.select("name", "content").foreachPartition(write)

@@ -43,13 +43,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream. A table stored as one file is watched by
-    its folder with a glob, so files added under the same name pattern later
-    (``<table>*.parquet``) become new micro-batches."""
+    """Read a table as a file stream. Its path is a pattern
+    (``<table>*.parquet``), so files or folders added under such names later
+    become new micro-batches."""
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(tables_dir, name)
-    if os.path.isdir(path):
-        return reader.load(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").load(tables_dir)
+    return reader.load(os.path.join(tables_dir, f"{name}*.parquet"))

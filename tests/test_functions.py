@@ -55,10 +55,8 @@ def test_profile_matches_plain_dp(spark, pairs):
 
 
 NUMBER_CASES = [
-    ("1200.123", "1200.123"), ("12345.534kgs", "12345.534"), (": 12345.534", "12345.534"),
-    (": 12345.534kgs", "12345.534"), ("weight", None), ("total.weight", None),
-    ("1,964.688 Kgs", "1964.688"), ("-5", "5"), (".5", "5"), ("12 34", "1234"), ("12.kg", "12."),
-    (None, None), ("", None), ("\u0661\u0662", None),
+    ("3 480 kg", "3480"), ("ca. 7,250.5 KG", "7250.5"), ("1.250,75 kg", "1.25075"), ("gross 18300 / net 9100", "18300"),
+    ("+42.0t", "42.0"), ("n/a", None), ("\u0663\u0664", None), ("", None), (None, None),
 ]
 
 
@@ -68,9 +66,7 @@ def test_extract_number(spark):
         assert row.got == row.expected
 
 
-DECIMAL_CASES = [("0967.123", True), ("1345.550", True), ("1345.555", True), ("01967.12", False),
-                 ("12345.00", False), ("12345.5555", False), ("12345.0000", False), ("12", True),
-                 ("12.", True)]
+DECIMAL_CASES = [("3480", True), ("7250.5", False), ("18.300", True), ("9.", True), ("0.0001", False)]
 
 
 def test_decimal_place_check(spark):

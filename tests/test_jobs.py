@@ -119,8 +119,7 @@ def test_candidate_posteriors_and_match_fields(spark, small_tables):
     matched = {(r.doc_id, r.field): r for r in extraction.match_fields(spark, small_tables).collect()}
     assert best.keys() == matched.keys()
     assert all(best[k] == matched[k].matched_idx for k in best)
-    want = brute.extract_fields(_pdf(spark, small_tables, "form_rows"), _pdf(spark, small_tables, "field_specs"),
-                                _pdf(spark, small_tables, "weight_history"))
+    want = brute.match_fields(_pdf(spark, small_tables, "form_rows"), _pdf(spark, small_tables, "field_specs"))
     for w in want.itertuples():
         if _none(w.matched_idx) is not None:
             assert matched[(w.doc_id, w.field)].matched_idx == w.matched_idx
@@ -346,8 +345,7 @@ def test_write_results_bodies(spark, small_tables, scratch):
         if r.success:
             assert m["checks"] == {"extremeValueCheck": r.extreme_value_check,
                                    "decimalPlaceCheck": r.decimal_place_check}
-    written = [d for d in os.listdir(os.path.join(scratch, "results")) if d.startswith("doc_id=")]
-    assert len(written) == len(records)
+    assert set(os.listdir(os.path.join(scratch, "results"))) == {f"{doc_id}.json" for doc_id in records}
 
 
 def test_confidence_by_outcome_counts_every_document(spark, small_tables):
@@ -365,21 +363,11 @@ def test_confidence_by_outcome_counts_every_document(spark, small_tables):
         assert counts.get("no number", 0) == s.n_no_number
 
 
-def test_frequent_labels_sampled_path_meets_bounds(spark, odd_tables):
+def test_frequent_labels_of_many_equal_rows(spark):
     from docket.operators import labels as label_ops
-    rows = read_table(spark, odd_tables, "form_rows")
-    pdf = rows.toPandas()
-    counts = pd.Series([(x if isinstance(x, str) else "").lower() for x in pdf["field_name"]]).value_counts()
-    n = len(pdf)
-    kth = sorted(counts.values, reverse=True)[19]
-    got = {r.label: r.n_rows for r in label_ops.frequent_labels(rows, sample_rows=3000, min_share=0.003).collect()}
-    assert len(got) == 20
-    for lab, c in got.items():
-        assert c == counts[lab]
-        assert c >= kth - 0.002 * n
-    for lab, c in counts.items():
-        if c > kth + 0.002 * n:
-            assert lab in got
+    rows = spark.range(2_000_000).select(F.format_string("label %05d", F.col("id") % 50_000).alias("field_name"))
+    got = [(r.label, r.n_rows) for r in label_ops.frequent_labels(rows).collect()]
+    assert got == [(f"label {i:05d}", 40) for i in range(20)]
 
 
 def test_mixture_recovers_known_components(spark):
@@ -455,7 +443,7 @@ def test_stage_latency(spark, small_tables):
     import numpy as np
     nm = _pdf(spark, small_tables, "name_map")
     up = _pdf(spark, small_tables, "upload_log")
-    first = up.groupby("object_name")["received_at"].min()
+    first = up.groupby("object_name")["uploaded_at"].min()
     docs = {u.split(".", 1)[0]: first.get(o) for o, u in zip(nm["original_name"], nm["unique_name"])}
     replies = _pdf(spark, small_tables, "ocr_replies")
     results_ = _pdf(spark, small_tables, "result_files")
