@@ -11,11 +11,13 @@ import posixpath
 import re
 import uuid
 from contextlib import contextmanager
+from itertools import groupby
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from docket.session import ship_package
+from docket.session import ship_package, writer_tasks
 
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
@@ -55,3 +57,30 @@ def write_named(rows: DataFrame, folder: str) -> None:
 
     ship_package(rows.sparkSession)
     rows.select("name", "content").foreachPartition(write)
+
+
+def write_named_lines(lines: DataFrame, folder: str, order: str, header: str) -> None:
+    """Write the ``value`` of all rows with the same ``name`` to one file of
+    that name in ``folder``, sorted by ``order`` and led by ``header``.
+
+    Spark sorts, and a task passes one line at a time on to the file, so a file
+    may be larger than memory.
+    """
+
+    def write(part) -> None:
+        for name, rows in groupby(part, key=lambda row: row["name"]):
+            with new_file(f"{folder}/{name}") as out:
+                out.write(f"{header}\n".encode())
+                for row in rows:
+                    out.write(f"{row['value']}\n".encode())
+
+    ship_package(lines.sparkSession)
+    (lines.repartition(writer_tasks(lines.sparkSession), "name").sortWithinPartitions("name", order)
+     .select("name", "value").foreachPartition(write))
+
+
+def file_stem(suffix: str) -> Column:
+    """The name, without ``suffix``, of the file that a row was read from.
+    Spark gives names URL-encoded, but for the plus sign."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.when(F.endswith(name, F.lit(suffix)), F.left(name, F.length(name) - len(suffix))).otherwise(name)

@@ -23,6 +23,8 @@ SCHEMAS = {
     "name_map": "original_name string, unique_name string, mapped_at timestamp",
     "note_images": "unique_name string, bucket string, stored_at timestamp, content binary",
     "ocr_replies": f"doc_id string, pages {PAGES_DDL}, parse_error string, parsed_at timestamp",
+    "parser_retries": f"call_id bigint, doc_id string, pages {PAGES_DDL}, parse_error string, parsed_at timestamp",
+    "document_sites": "doc_id string, site string",
     "form_rows": "doc_id string, field_idx int, field_name string, name_confidence double, "
                  "field_value string, value_confidence double",
     "field_specs": "field_pos int, field string, extractor string",

@@ -19,12 +19,9 @@ def test_form_csv_round_trip_keeps_every_value(spark, scratch):
         "field_value string, value_confidence double")
     path = os.path.join(scratch, "forms")
     form_csv.write_form_csv(rows, path)
-    folders = sorted(os.listdir(path))
-    assert [f for f in folders if f.startswith("doc_id=")] == ["doc_id=d1", "doc_id=d2"]
-    for folder in ("doc_id=d1", "doc_id=d2"):
-        files = [f for f in os.listdir(os.path.join(path, folder)) if not f.startswith((".", "_"))]
-        assert len(files) == 1
-        with open(os.path.join(path, folder, files[0]), newline="") as handle:
+    assert sorted(os.listdir(path)) == ["d1.csv", "d2.csv"]
+    for name in os.listdir(path):
+        with open(os.path.join(path, name), newline="") as handle:
             assert handle.readline() == form_csv.HEADER + "\n"
     back = form_csv.read_form_csv(spark, path)
     key = lambda r: (r[0], r[1])
@@ -173,7 +170,18 @@ def test_flat_form_csv_files(spark, scratch):
         handle.write(form_csv.HEADER + '\n0,"Total Weight:",0.9,"1,964.688 Kgs",0.8\n1,,0.5,"",0.1\n')
     with open(os.path.join(folder, "d2.csv"), "w") as handle:
         handle.write(form_csv.HEADER + '\n0,"Net\nWeight",0.25,12.500,NaN\n')
-    rows = sorted(map(tuple, form_csv.read_form_csv_files(spark, folder).collect()), key=lambda r: (r[0], r[1]))
+    rows = sorted(map(tuple, form_csv.read_form_csv(spark, folder).collect()), key=lambda r: (r[0], r[1]))
     assert rows[0] == ("d2", 0, "Net\nWeight", 0.25, "12.500", rows[0][5]) and rows[0][5] != rows[0][5]
     assert rows[1] == ("doc 1%", 0, "Total Weight:", 0.9, "1,964.688 Kgs", 0.8)
     assert rows[2] == ("doc 1%", 1, None, 0.5, "", 0.1)
+
+
+def test_labelled_pairs_round_trip(spark, scratch):
+    # Made-up labels with awkward text.
+    rows = [(1, "a b+c", "Total, Weight", 'say "x"'), (2, "a b+c", "", None), (3, "d%20", "NA", " "),
+            (4, "d%20", " 007\r\nkg\n", "007"), (5, "é", "same", "same"), (6, "é", "same", "same")]
+    pairs = spark.createDataFrame([*rows, (7, "é", "x", "")], "pair_id long, doc_id string, field_name string, actual_field_name string")
+    history_csv.write_labelled_pairs_csv(pairs, scratch)
+    assert sorted(os.listdir(scratch)) == ["a b+c.csv", "d%20.csv", "é.csv"]
+    back = history_csv.read_labelled_pairs_csv(spark, scratch)
+    assert sorted(map(tuple, back.collect())) == [*rows, (7, "é", "x", None)]
