@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from docket.plans import analysis, calibration, extraction, intake, parsing, publishing
+from docket.plans import analysis, calibration, extraction, followup, intake, parsing, publishing
 from docket.streaming import jobs as streaming
 
 JOBS = {
@@ -25,6 +25,12 @@ JOBS = {
     "gate_recall_by_label": calibration.gate_recall_by_label,
     "top_label_variants": calibration.top_label_variants,
     "refit_and_match": calibration.refit_and_match,
+    "recalibration_impact": calibration.recalibration_impact,
+    "import_labelled_files": calibration.import_labelled_files,
+    "stale_documents": followup.stale_documents,
+    "reparse_failed_documents": followup.reparse_failed_documents,
+    "field_value_outliers_by_site": followup.field_value_outliers_by_site,
+    "label_drift_by_month": followup.label_drift_by_month,
     "top_labels": analysis.top_labels,
     "approx_top_labels": analysis.approx_top_labels,
     "approx_label_cardinality": analysis.approx_label_cardinality,

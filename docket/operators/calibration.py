@@ -10,11 +10,14 @@ rates are per label and are the per-character rates scaled by the length of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docket.config import DEFAULT_MODEL, RATE_SCALE_LENGTH, NoiseModel
 from docket.functions.edits import noise_likelihood, poisson_log_pmf, with_edit_profile
+from docket.operators.matching import materialize
 
 KINDS = ("ins", "del", "rep")
 
@@ -77,18 +80,43 @@ def noise_log_likelihood(profiles: DataFrame, rates: tuple[float, float, float]
                         F.coalesce(F.sum(terms[0] + terms[1] + terms[2]), F.lit(0.0)).alias("log_likelihood"))
 
 
-def gate_recall_by_label(pairs: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
-    """Share of truly labelled form labels that pass the likelihood gate for
-    their own (lower-cased) true field, per true field.
-
-    Profiles are computed once per distinct (observed, target) pair.
-    """
+def own_label_profiles(pairs: DataFrame) -> DataFrame:
+    """Edit counts of the distinct lower-cased (observed, target) pairs and
+    how often each occurs, ``n``."""
     observed = (truth_pairs(pairs)
                 .select(F.lower("field_name").alias("observed"), F.lower("actual_field_name").alias("target"))
                 .groupBy("observed", "target").agg(F.count("*").alias("n")))
-    scored = with_edit_profile(observed, "observed", "target").withColumn(
-        "likelihood", noise_likelihood(F.col("n_ins"), F.col("n_del"), F.col("n_rep"),
-                                       model.ins_rate, model.del_rate, model.rep_rate))
+    return with_edit_profile(observed, "observed", "target")
+
+
+def _likelihood(model: NoiseModel):
+    return noise_likelihood(F.col("n_ins"), F.col("n_del"), F.col("n_rep"), model.ins_rate, model.del_rate, model.rep_rate)
+
+
+def recalibrated_model(pairs: DataFrame, base: NoiseModel = DEFAULT_MODEL) -> NoiseModel:
+    """Rates fitted to the pairs, and the highest likelihood gate under them
+    that lets as many pairs pass as ``base`` does. ``base`` itself when it lets
+    none pass.
+
+    Pairs with the same edit counts are equally likely, so they are counted by
+    these before they are ranked.
+    """
+    fitted = fitted_model(edit_profiles(pairs), base)
+    ranked = (own_label_profiles(pairs).groupBy("n_ins", "n_del", "n_rep").agg(F.sum("n").alias("n"))
+              .select("n", _likelihood(base).alias("old"), _likelihood(fitted).alias("new")))
+    ranked = materialize(ranked)
+    passing = ranked.filter(F.col("old") >= base.likelihood_threshold).agg(F.sum("n")).first()[0]
+    if not passing:
+        return base
+    upto = F.sum("n").over(Window.orderBy(F.desc("new")))
+    gate = ranked.select("new", upto.alias("upto")).filter(F.col("upto") >= passing).agg(F.max("new")).first()[0]
+    return replace(fitted, likelihood_threshold=gate)
+
+
+def gate_recall_by_label(pairs: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
+    """Share of truly labelled form labels that pass the likelihood gate for
+    their own (lower-cased) true field, per true field."""
+    scored = own_label_profiles(pairs).withColumn("likelihood", _likelihood(model))
     passed = F.when(F.col("likelihood") >= F.lit(model.likelihood_threshold), F.col("n")).otherwise(0)
     return (scored.groupBy("target")
             .agg(F.sum("n").cast("bigint").alias("n_pairs"), F.sum(passed).cast("bigint").alias("n_pass"))

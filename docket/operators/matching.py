@@ -18,8 +18,9 @@ Plan shape, chosen for very large inputs:
   by label with a shuffle, where adaptive execution splits a hot label's
   partition.
 * Exact repeats of a row are removed by a hash ``distinct`` over the columns
-  read (``doc_id, field_idx, field_name, field_value``), which spreads even a
-  document holding a large share of all rows over every task.
+  read, which spreads even a document holding a large share of all rows over
+  every task. Extraction leaves the values out and reads them only for rows
+  whose label passes the likelihood gate.
 * The per-document result needs only max, sum and the best row, which Spark
   combines map-side before the shuffle on ``(doc_id, field)``; no window over a
   whole document is built.
@@ -157,6 +158,29 @@ def best_rows(cands: DataFrame) -> DataFrame:
                  best.alias("best")))
 
 
+def matched_rows(form_rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL,
+                 scored: tuple | None = None) -> DataFrame:
+    """As ``best_rows``, with a best row only where its likelihood reaches the
+    model's threshold.
+
+    Likelihoods are totalled over names alone. Values are read only of rows
+    whose label passes the gate, about one for each document, so the others
+    are never shuffled or sorted.
+    """
+    scores, size = scored or scored_label_table(observed_labels(form_rows), fields, model)
+    scores = scores.select("label", "field_pos", "field", "extractor", "likelihood")
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if size <= BROADCAST_SCORE_BYTES else df
+
+    named = form_rows.select("doc_id", "field_idx", label("field_name").alias("label")).distinct()
+    totals = (named.join(side(scores), "label").groupBy("doc_id", "field_pos", "field", "extractor")
+              .agg(F.max("likelihood").alias("likelihood"), F.sum("likelihood").alias("total_likelihood")))
+    passing = scores.filter(F.col("likelihood") >= F.lit(model.likelihood_threshold))
+    best = best_rows(labelled_rows(form_rows).join(side(passing), "label")).select("doc_id", "field_pos", "best")
+    return totals.join(best, ["doc_id", "field_pos"], "left")
+
+
 def _format_number(x) -> F.Column:
     return F.format_string("%.6e", x)
 
@@ -207,9 +231,7 @@ def extract_fields(form_rows: DataFrame, fields: DataFrame, band: tuple,
     ``doc_id`` column), documents that have no form rows are reported too,
     each field refused as absent with likelihood 0.
     """
-    cands = candidates(distinct_rows(form_rows), fields, model, labels=observed_labels(form_rows),
-                       scored=scored)
-    best = best_rows(cands)
+    best = matched_rows(form_rows, fields, model, scored)
     if documents is not None:
         empty = (with_fields(documents.select("doc_id").distinct()
                              .join(form_rows.select("doc_id").distinct(), "doc_id", "left_anti"), fields)
