@@ -14,7 +14,8 @@ The total always equals the Levenshtein distance; the split depends on the
 tie order. The table is filled row by row with nested ``aggregate`` calls over
 code-point arrays, so it runs inside the JVM on any number of pairs. One cell
 is one bigint holding the three counts in 21-bit lanes, which keeps the rows
-primitive arrays; a lane holds counts up to 2,097,151.
+primitive arrays; a lane holds counts up to 2,097,151. Longer strings raise an
+error.
 """
 
 from __future__ import annotations
@@ -94,6 +95,7 @@ def packed_profile(observed_chars: Column, target_chars: Column) -> Column:
     n = F.size(observed_chars)
     m = F.size(target_chars)
     return (F.when(observed_chars.isNull() | target_chars.isNull(), F.lit(None).cast("bigint"))
+            .when(F.greatest(n, m) > _MASK, F.raise_error(F.lit(f"a string has over {_MASK} characters")).cast("bigint"))
             .when(n == 0, m.cast("bigint") * F.lit(INS))
             .when(m == 0, n.cast("bigint") * F.lit(DEL))
             .when(n >= m, _by_rows(observed_chars, target_chars, n, m))

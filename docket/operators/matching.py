@@ -201,9 +201,10 @@ def gate(matches: DataFrame, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
             .withColumn("matched_idx", F.when(~F.col("name_refused"), F.col("best.field_idx"))))
 
 
-def extract_values(gated: DataFrame, band: tuple) -> DataFrame:
+def extract_values(gated: DataFrame, band: tuple, *more: str) -> DataFrame:
     """Run each field's extractor on its matched value. Refusals and values
-    without a number become rows with an error type."""
+    without a number become rows with an error type. ``more`` names columns to
+    keep beside the result's."""
     extracted = F.when(~F.col("name_refused"), apply_extractor(F.col("extractor"), F.col("best.field_value"), band))
     value_missing = ~F.col("name_refused") & F.col("extracted.value").isNull()
     error_type = (F.when(F.col("name_refused"), F.lit(FIELD_NAME_ERROR))
@@ -218,7 +219,7 @@ def extract_values(gated: DataFrame, band: tuple) -> DataFrame:
             .withColumn("value", F.when(F.col("success"), F.col("extracted.value")))
             .withColumn("extreme_value_check", F.when(F.col("success"), F.col("extracted.extreme_value_check")))
             .withColumn("decimal_place_check", F.when(F.col("success"), F.col("extracted.decimal_place_check")))
-            .select(*RESULT_COLUMNS))
+            .select(*RESULT_COLUMNS, *more))
 
 
 def extract_fields(form_rows: DataFrame, fields: DataFrame, band: tuple,

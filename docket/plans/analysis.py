@@ -108,21 +108,21 @@ def confidence_by_outcome(spark: SparkSession, tables_dir: str, model: NoiseMode
     and the mean and median of both confidences (NaN confidences ignored).
     """
     form_rows = read_table(spark, tables_dir, "form_rows")
-    rows = matching.distinct_rows(form_rows)
-    best = matching.match_without_gates(rows, _fields(spark, tables_dir), model).select(
-        "doc_id", "field", F.col("matched_idx").alias("field_idx"))
+    best = matching.best_rows(_candidates(spark, tables_dir, model)).withColumn("field_idx", F.col("best.field_idx"))
     confidences = (form_rows.select("doc_id", "field_idx", "name_confidence", "value_confidence")
                    .dropDuplicates(["doc_id", "field_idx"]))
     outcome = (F.when(F.col("success"), F.lit("success"))
                .when(F.col("error_type") == "field value", F.lit("no number"))
                .when(F.col("likelihood") < F.lit(model.likelihood_threshold), F.lit("absent"))
                .otherwise(F.lit("ambiguous")))
-    results = extraction.extract_fields(spark, tables_dir, model).select("doc_id", "field", outcome.alias("outcome"))
+    # Outcomes do not depend on the extreme-value band.
+    results = (matching.extract_values(matching.gate(best, model), (0, None, None), "field_idx")
+               .select("doc_id", "field", "field_idx", outcome.alias("outcome")))
 
     def clean(c: str) -> F.Column:
         return F.when(~F.isnan(c), F.col(c))
 
-    return (results.join(best, ["doc_id", "field"]).join(confidences, ["doc_id", "field_idx"])
+    return (results.join(confidences, ["doc_id", "field_idx"])
             .groupBy("field", "outcome")
             .agg(F.count("*").alias("n_docs"),
                  F.avg(clean("name_confidence")).alias("mean_name_confidence"),
