@@ -1,7 +1,7 @@
 """License recognition by sentences.
 
-A text is cut into sentences, each is normalised, and those known from license
-texts and notices become identifiers. Ordered rules then name the license of
+A text is normalised with marks where sentences can end, and the sentences known
+from license texts and notices become identifiers. Ordered rules then name the license of
 each identifier sequence; a sequence that a rule has used is not matched again,
 so that a longer license comes before a part of it.
 
@@ -11,6 +11,8 @@ empty texts have no sentences. Repeated rows give repeated results.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ SENTENCES = {
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl-2-free": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    "lgpl-21-free": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-21-program-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-3-library-free": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-21-notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3-notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "agpl-3-notice": "This work is licensed under the GNU Affero General Public License, version 3.",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
@@ -58,11 +69,20 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-free"]),
     ("GPL-2.0-or-later", ["gpl-2-free", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl-2-free"]),
+    ("LGPL-2.0-or-later", ["lgpl-2-free"]),
+    ("LGPL-2.1-or-later", ["lgpl-21-free"]),
+    ("LGPL-2.1-or-later", ["lgpl-21-program-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-library-free"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-notice-licensed"]),
     ("Apache-2.0", ["apache-notice"]),
     ("GPL-2.0-only", ["gpl-2-notice"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
+    ("LGPL-2.1-only", ["lgpl-21-notice"]),
+    ("LGPL-3.0-only", ["lgpl-3-notice"]),
+    ("AGPL-3.0-only", ["agpl-3-notice"]),
     ("MPL-2.0", ["mpl-2"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-4.0", ["cc-by-work"]),
@@ -74,26 +94,34 @@ RULES = [
     ("LicenseRef-all-rights-reserved", ["rights-reserved"]),
 ]
 
-# A sentence ends at a mark followed by white space (but for "v. 2.0" and colons
-# within a line), at an empty line, and at a line break before a capital unless
-# the line goes on in capitals or after a comma.
-_SENTENCE_END = r"(?<=[.!?])\s+(?!\d)|(?<=[.:!?])\s*\n|\n\s*\n|(?<![A-Z,\n])\n(?=\p{Lu})"
+# A sentence can end at a mark followed by white space (but for "v. 2.0" and
+# colons within a line), at a line without letters and digits, such as an empty
+# one or an empty comment, and at a line break before a capital. A known sentence
+# may run across such places, as lines are also broken within sentences.
+_SENTENCE_END = r"(?<=[.!?])\s+(?!\d)|(?<=[.:!?])\s*\n|\n[^\p{L}\p{N}\n]*(?:\n|(?=\p{Lu}))"
+# Words that open comment lines; signs go with all other punctuation.
+_COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|@?(?i:rem)|[Cc])(?=[ \t\r\n])"
+_CUT = "\x01"
+
+
+def _normalised(sentence: str) -> str:
+    """Lower-case words and digits, one space between them."""
+    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _normalised(sentence: Column) -> Column:
-    """Lower-case words and digits, one space between them; list numbers,
-    bullets and comment signs go."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "), r"^ ?(?:\d|[a-z]) ", ""))
+_KNOWN = {_normalised(sentence): name for name, sentence in SENTENCES.items()}
+# From one cut to another, after a list number or letter if there is one.
+_SENTENCE = (f"(?:^|{_CUT}) ?(?:[a-z0-9] )?("
+             + "|".join(x.replace(" ", f"[ {_CUT}]+") for x in sorted(_KNOWN, key=len, reverse=True))
+             + f")(?= ?(?:{_CUT}|$))")
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences, in order."""
-    known = F.create_map(*(x for name, sentence in SENTENCES.items() for x in (_normalised(F.lit(sentence)), F.lit(name))))
-    # No known sentence is shorter or longer than these; the others need no look-up.
-    sizes = [len(x) for x in SENTENCES.values()]
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), _SENTENCE_END),
-                     lambda x: F.length(x).between(min(sizes) // 2, 2 * max(sizes)))
-    return F.filter(F.transform(parts, lambda x: known[_normalised(x)]), lambda x: x.isNotNull())
+    known = F.create_map(*(F.lit(x) for pair in _KNOWN.items() for x in pair))
+    cut = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), _COMMENT_WORD, ""), _SENTENCE_END, f" {_CUT} ")
+    found = F.regexp_extract_all(F.regexp_replace(F.lower(cut), f"[^a-z0-9{_CUT}]+", " "), F.lit(_SENTENCE), F.lit(1))
+    return F.transform(found, lambda x: known[F.regexp_replace(x, f"[ {_CUT}]+", " ")])
 
 
 def recognise(docs: DataFrame) -> DataFrame:
