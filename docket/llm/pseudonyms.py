@@ -23,7 +23,7 @@ ROUNDS = 8  # even, so that both halves return to their places
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "access_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{12,}(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9])(?:password|token|secret|api_key) ?= ?\"?[A-Za-z0-9]{8,}",
+    "secret": r"(?<![A-Za-z0-9])(?i:password|token|secret|api_key) ?= ?\"?[A-Za-z0-9]{8,}",
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\d-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
@@ -66,7 +66,7 @@ def _characters(text: Column, key: Column) -> Column:
     base = lambda c: F.when(c.between("0", "9"), 48).when(c.between("a", "z"), 97).otherwise(65)
 
     def successors(plain: Column) -> Column:
-        letters = F.when(plain.rlike("^[0-9a-f]*$"), 6).otherwise(26)  # hexadecimal stays so
+        letters = F.when(plain.rlike("^(?:[0-9a-f]*|[0-9A-F]*)$"), 6).otherwise(26)  # hexadecimal stays so
         chars = F.filter(F.split(plain, ""), lambda c: c != "")
         new = _permuted(F.transform(chars, lambda c: F.ascii(c) - base(c)),
                         F.transform(chars, lambda c: F.when(c.between("0", "9"), 10).otherwise(letters)), key)
