@@ -24,12 +24,17 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "access_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{12,}(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9])(?i:password|token|secret|api_key) ?= ?\"?[A-Za-z0-9]{8,}",
-    "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\d-])",
+    "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\d-])|(?<![\d/])\d\d?/\d\d?/\d{4}(?![\d/])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+    "international": r"(?<![\d+])\+[1-9](?:[ .()/-]{0,2}\d){7,14}(?!\d)",
+    "phone": r"(?<![\d+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # German and French numbers begin with 0, Spanish ones with 6 to 9.
+    "national": r"(?<![\d+.,/-])(?<!\d )(?:(?:\(0\d{1,4}\) ?|0\d{1,4}(?: ?[/-] ?|[ .]))\d(?:[ .-]?\d){4,8}|[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3}))(?![ .-]?\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
+# Country codes have one to three digits, known by the first two.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 _ANY = "|".join(f"(?:{x})" for x in PATTERNS.values())
 
 FIRST_DATE, DATE_SIDES = "1900-01-01", (256, 285)  # up to 2099-10-03
@@ -114,19 +119,36 @@ def _social(text: Column, key: Column) -> Column:
 
 
 def _date(text: Column, key: Column) -> Column:
+    """Another date in the same form. With slashes the month comes first, unless
+    only the day can. Days up to the 12th and later ones stay so, so that the
+    new date is read in the same order."""
     high, low = DATE_SIDES
-    shown = text
-    for pattern, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy")):
-        day = F.datediff(F.try_to_timestamp(text, F.lit(form)).cast("date"), F.lit(FIRST_DATE).cast("date"))
+    first = F.lit(FIRST_DATE).cast("date")
+    read = lambda form: F.try_to_timestamp(text, F.lit(form)).cast("date")
+    padded = text.rlike(r"^\d\d/\d\d/")
+    form = (F.when(text.rlike(r"^\d{4}-"), "yyyy-MM-dd").when(text.rlike(r"^\d\d\."), "dd.MM.yyyy")
+            .when(read("M/d/yyyy").isNotNull(), F.when(padded, "MM/dd/yyyy").otherwise("M/d/yyyy"))
+            .otherwise(F.when(padded, "dd/MM/yyyy").otherwise("d/M/yyyy")))
+
+    def step(day: Column) -> Column:
         new = _permuted(F.array(F.floor(day / low).cast("int"), F.pmod(day, F.lit(low)).cast("int")), F.array(F.lit(high), F.lit(low)), key)
-        moved = F.date_format(_once(new, lambda x: F.date_add(F.lit(FIRST_DATE).cast("date"), x[0] * low + x[1])), form)
-        shown = F.when(text.rlike(pattern) & day.between(0, high * low - 1), moved).otherwise(shown)
-    return shown
+        return _once(new, lambda x: x[0] * low + x[1])
+
+    def moved(day: Column) -> Column:
+        late = lambda x: F.dayofmonth(F.date_add(first, x)) > 12
+        # Half of the steps or so end on the right side; a hundred in a row never fail to.
+        new = F.aggregate(F.sequence(F.lit(0), F.lit(100)), F.struct(day.alias("day"), F.lit(False).alias("done")), lambda s, _: F.when(s["done"], s).otherwise(
+            _once(step(s["day"]), lambda x: F.struct(x.alias("day"), (late(x) == late(day)).alias("done")))), lambda s: s["day"])
+        return F.when(day.between(0, high * low - 1), F.date_add(first, new))
+
+    day = F.datediff(_once(form, lambda f: F.call_function("try_to_timestamp", text, f)).cast("date"), first)
+    return F.coalesce(F.call_function("date_format", _once(day, moved), form), text)
 
 
 _CHANGE = {
     "email": _email, "access_key": lambda x, key: _after(x, "AKIA", key), "secret": lambda x, key: _after(x, r"\w+ ?= ?\"?", key),
-    "date": _date, "address": _address, "social": _social, "phone": lambda x, key: _after(x, r"\+\d{1,3}[ .-]?", key), "card": _card,
+    "date": _date, "address": _address, "social": _social, "international": lambda x, key: _after(x, _COUNTRY, key),
+    "phone": _characters, "national": lambda x, key: _after(x, r"\(?\d", key), "card": _card,
 }
 
 
