@@ -68,22 +68,24 @@ class Passages:
         return found, hit, items
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The test items with a text, in blocks of bounded size."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-size // MAX_BLOCK_BYTES) or 1
-    for i in range(n):
-        yield Passages(items.filter(F.pmod(F.xxhash64("text"), F.lit(n)) == i).toArrow())
+    return [items.filter(F.pmod(F.xxhash64("text"), F.lit(n)) == i) for i in range(n)]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: its words, the words hit and the items found in it."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_words long, hits array<int>, items array<string>"
-    results = []
-    for n, passages in enumerate(_blocks(benchmark)):
-        docs = stored(docs, "documents_by_block") if n else docs
-        shared = docs.sparkSession.sparkContext.broadcast(passages)
+    schema = f"row long, doc_id {id_type}, n_words long, hits array<int>, items array<string>"
+    results, blocks = [], _blocks(benchmark)
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if len(blocks) > 1:  # written, so that a row has the same number for every block
+        docs = stored(docs, "documents_by_block")
+    for block in blocks:
+        shared = docs.sparkSession.sparkContext.broadcast(Passages(block.toArrow()))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in words.slices(batches):
@@ -91,18 +93,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 at = np.flatnonzero(hit)
                 per_text = np.searchsorted(at, found.first).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"], pa.array(np.diff(found.first), pa.int64()),
+                    batch["row"], batch["doc_id"], pa.array(np.diff(found.first), pa.int64()),
                     pa.ListArray.from_arrays(per_text, pa.array((at - found.first[found.text[at]]).astype(np.int32))),
                     pa.array([sorted(items[i] - {None}) if i in items else [] for i in range(len(batch))], pa.list_(pa.string())),
-                ], ["doc_id", "n_words", "hits", "items"])
+                ], ["row", "doc_id", "n_words", "hits", "items"])
 
-        results.append(map_arrow(docs.select("doc_id", "text"), run, schema))
+        results.append(map_arrow(docs, run, schema))
     found = results[0]
     if len(results) > 1:  # texts are only ever scanned, what was found in each block is added up
         for more in results[1:]:
             found = found.unionByName(more)
-        found = (stored(found, "passages_by_block").groupBy("doc_id")
-                 .agg(F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
+        found = (stored(found, "passages_by_block").groupBy("row")
+                 .agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
                       F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
     return found.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
@@ -112,9 +114,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any passage of the benchmark, with all their
     columns."""
-    for i, passages in enumerate(_blocks(benchmark)):
+    for i, block in enumerate(_blocks(benchmark)):
         docs = stored(docs, "documents_by_block") if i else docs  # else a task would hold all blocks
-        shared = docs.sparkSession.sparkContext.broadcast(passages)
+        shared = docs.sparkSession.sparkContext.broadcast(Passages(block.toArrow()))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in words.slices(batches):
@@ -128,8 +130,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All documents, with each run of hit words cut out of its text. The cut
     leaves a line break, so that the words around it do not join."""
-    for passages in _blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(passages)
+    for block in _blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(Passages(block.toArrow()))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in words.slices(batches):

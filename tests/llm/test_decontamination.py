@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from docket.llm import decontamination
 from tests.llm.conftest import ODD_TEXTS, sentence
 
@@ -46,6 +48,18 @@ def test_passages(spark, documents, monkeypatch):
     assert cut[8] == sentence(9, 30) + " \n " + sentence(8, 5)
 
 
+def test_repeated_and_missing_ids(spark, documents, monkeypatch):
+    """Every row has a result of its own, in one block and in several."""
+    tests = [(i, sentence(i, 12)) for i in range(1, 6)]
+    texts = [sentence(1, 12), sentence(1, 12), sentence(2, 12) + " more", "no hit", sentence(3, 12)]
+    docs = documents(texts).withColumn("doc_id", F.expr("case when doc_id < 3 then 7 end"))
+    expected = sorted((str(7 if i < 3 else None), *plain_search(t, tests)) for i, t in enumerate(texts))
+    for most in (1 << 20, 60):
+        monkeypatch.setattr(decontamination, "MAX_BLOCK_BYTES", most)
+        rows = decontamination.find_passages(docs, items(spark, tests)).collect()
+        assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in rows) == expected
+
+
 def test_every_document_of_a_corpus(spark, corpus, small_tables):
     from docket.sources.tables import read_table
 
