@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docket.llm import (decontamination, language, licenses, near_duplicates, packing, pseudonyms, quality, scoring,
-                        token_files, warc)
+from docket.llm import (decontamination, language, licenses, near_duplicates, packing, pseudonyms, quality, repeated_passages,
+                        scoring, source_audit, token_files, warc)
 from docket.sources.tables import read_table
 
 #: Session setting with the key of the pseudonyms. Without it each run has a key of its own.
@@ -75,3 +75,14 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every document resembles those labelled good and not toxic."""
     good = read_table(spark, tables_dir, "labels").filter("quality = 1 and toxic = 0")
     return scoring.score(read_table(spark, tables_dir, "documents"), good)
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words they overuse."""
+    return source_audit.audit(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur again."""
+    found = repeated_passages.find_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
