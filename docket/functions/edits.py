@@ -13,39 +13,60 @@ table covers the first i observed and the first j target characters:
 The total always equals the Levenshtein distance; the split depends on the
 tie order. The table is filled row by row with nested ``aggregate`` calls over
 code-point arrays, so it runs inside the JVM on any number of pairs. One cell
-is one bigint holding the three counts in 21-bit lanes, which keeps the rows
-primitive arrays; a lane holds counts up to 2,097,151. Longer strings raise an
-error.
+is one bigint holding the three counts in lanes, which keeps the rows primitive
+arrays. There are two ways to part the bits: for strings of up to 2,097,151
+characters each, and for a longer one against one of up to 2,047, as there are
+never more replacements than the shorter string has characters. Other pairs
+have tables of over four billion cells and raise an error.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LANE = 21
-_MASK = (1 << _LANE) - 1
-INS = 1 << (2 * _LANE)
-DEL = 1 << _LANE
-REP = 1
 
+class Lanes(NamedTuple):
+    """Bits of a cell that hold its deletions and its replacements. The rest
+    holds its insertions, as many as deletions."""
+
+    deletions: int
+    replacements: int
+
+    @property
+    def one_insertion(self) -> int:
+        return 1 << (self.deletions + self.replacements)
+
+    @property
+    def one_deletion(self) -> int:
+        return 1 << self.replacements
+
+    def counts(self, cell: Column) -> tuple[Column, Column, Column]:
+        """Insertions, deletions and replacements of a cell."""
+        return (F.shiftright(cell, self.deletions + self.replacements),
+                F.shiftright(cell, self.replacements).bitwiseAND(F.lit((1 << self.deletions) - 1)),
+                cell.bitwiseAND(F.lit((1 << self.replacements) - 1)))
 
-def _cost(cell: Column) -> Column:
-    return (F.shiftright(cell, 2 * _LANE)
-            + F.shiftright(cell, _LANE).bitwiseAND(F.lit(_MASK))
-            + cell.bitwiseAND(F.lit(_MASK)))
+    def fit(self, n: Column, m: Column) -> Column:
+        """Whether strings of these lengths have counts that fit."""
+        return (F.greatest(n, m) < 1 << self.deletions) & (F.least(n, m) < 1 << self.replacements)
 
 
-def _cheapest(ins_cell: Column, del_cell: Column, rep_cell: Column) -> Column:
-    ci, cd, cr = _cost(ins_cell), _cost(del_cell), _cost(rep_cell)
-    return (F.when((ci <= cd) & (ci <= cr), ins_cell + F.lit(INS))
-            .when(cd <= cr, del_cell + F.lit(DEL))
-            .otherwise(rep_cell + F.lit(REP)))
+EVEN, LONG = Lanes(21, 21), Lanes(26, 11)
 
 
-def _by_rows(observed_chars: Column, target_chars: Column, n: Column, m: Column) -> Column:
+def _cheapest(ins_cell: Column, del_cell: Column, rep_cell: Column, lanes: Lanes) -> Column:
+    ci, cd, cr = (i + d + r for i, d, r in map(lanes.counts, (ins_cell, del_cell, rep_cell)))
+    return (F.when((ci <= cd) & (ci <= cr), ins_cell + F.lit(lanes.one_insertion))
+            .when(cd <= cr, del_cell + F.lit(lanes.one_deletion))
+            .otherwise(rep_cell + F.lit(1)))
+
+
+def _by_rows(observed_chars: Column, target_chars: Column, n: Column, m: Column, lanes: Lanes) -> Column:
     """Fill the table row by row (inner loop over the target)."""
-    first_row = F.transform(F.sequence(F.lit(0), m), lambda j: j.cast("bigint") * F.lit(INS))
+    first_row = F.transform(F.sequence(F.lit(0), m), lambda j: j.cast("bigint") * F.lit(lanes.one_insertion))
 
     def next_row(prev: Column, i: Column) -> Column:
         ch = F.element_at(observed_chars, i)
@@ -55,18 +76,18 @@ def _by_rows(observed_chars: Column, target_chars: Column, n: Column, m: Column)
             up = F.element_at(prev, j + 1)            # cell (i-1, j)
             left = F.element_at(cur, -1)              # cell (i, j-1)
             cell = F.when(ch == F.element_at(target_chars, j), diag).otherwise(
-                _cheapest(up, left, diag))
+                _cheapest(up, left, diag, lanes))
             return F.concat(cur, F.array(cell))
 
-        return F.aggregate(F.sequence(F.lit(1), m), F.array(i.cast("bigint") * F.lit(DEL)),
+        return F.aggregate(F.sequence(F.lit(1), m), F.array(i.cast("bigint") * F.lit(lanes.one_deletion)),
                            next_cell)
 
     return F.element_at(F.aggregate(F.sequence(F.lit(1), n), first_row, next_row), -1)
 
 
-def _by_columns(observed_chars: Column, target_chars: Column, n: Column, m: Column) -> Column:
+def _by_columns(observed_chars: Column, target_chars: Column, n: Column, m: Column, lanes: Lanes) -> Column:
     """Fill the same table column by column (inner loop over the observed text)."""
-    first_col = F.transform(F.sequence(F.lit(0), n), lambda i: i.cast("bigint") * F.lit(DEL))
+    first_col = F.transform(F.sequence(F.lit(0), n), lambda i: i.cast("bigint") * F.lit(lanes.one_deletion))
 
     def next_col(prev: Column, j: Column) -> Column:
         ch = F.element_at(target_chars, j)
@@ -76,37 +97,41 @@ def _by_columns(observed_chars: Column, target_chars: Column, n: Column, m: Colu
             left = F.element_at(prev, i + 1)          # cell (i, j-1)
             up = F.element_at(cur, -1)                # cell (i-1, j)
             cell = F.when(F.element_at(observed_chars, i) == ch, diag).otherwise(
-                _cheapest(up, left, diag))
+                _cheapest(up, left, diag, lanes))
             return F.concat(cur, F.array(cell))
 
-        return F.aggregate(F.sequence(F.lit(1), n), F.array(j.cast("bigint") * F.lit(INS)),
+        return F.aggregate(F.sequence(F.lit(1), n), F.array(j.cast("bigint") * F.lit(lanes.one_insertion)),
                            next_cell)
 
     return F.element_at(F.aggregate(F.sequence(F.lit(1), m), first_col, next_col), -1)
 
 
-def packed_profile(observed_chars: Column, target_chars: Column) -> Column:
-    """The final cell for two arrays of characters, as a packed bigint.
+def _profile(observed_chars: Column, target_chars: Column, lanes: Lanes) -> Column:
+    """The final cell's counts for two arrays of characters.
 
     Each new row (or column) is built by appending to an array, so the inner
     loop runs over the shorter string: the cost is
     O(longer x shorter^2) per pair.
     """
-    n = F.size(observed_chars)
-    m = F.size(target_chars)
-    return (F.when(observed_chars.isNull() | target_chars.isNull(), F.lit(None).cast("bigint"))
-            .when(F.greatest(n, m) > _MASK, F.raise_error(F.lit(f"a string has over {_MASK} characters")).cast("bigint"))
-            .when(n == 0, m.cast("bigint") * F.lit(INS))
-            .when(m == 0, n.cast("bigint") * F.lit(DEL))
-            .when(n >= m, _by_rows(observed_chars, target_chars, n, m))
-            .otherwise(_by_columns(observed_chars, target_chars, n, m)))
+    n, m = F.size(observed_chars), F.size(target_chars)
+    cell = (F.when(n >= m, _by_rows(observed_chars, target_chars, n, m, lanes))
+            .otherwise(_by_columns(observed_chars, target_chars, n, m, lanes)))
+    return F.transform(F.array(cell), lambda x: _counts(*lanes.counts(x)))[0]
+
+
+def _counts(n_ins: Column, n_del: Column, n_rep: Column) -> Column:
+    return F.struct(n_ins.cast("int").alias("ins"), n_del.cast("int").alias("del"), n_rep.cast("int").alias("rep"))
 
 
-def unpack(packed: Column) -> tuple[Column, Column, Column]:
-    """(n_ins, n_del, n_rep) of a packed cell, as ints."""
-    return (F.shiftright(packed, 2 * _LANE).cast("int"),
-            F.shiftright(packed, _LANE).bitwiseAND(F.lit(_MASK)).cast("int"),
-            packed.bitwiseAND(F.lit(_MASK)).cast("int"))
+def edit_counts(observed_chars: Column, target_chars: Column) -> Column:
+    """``ins``, ``del`` and ``rep`` for two arrays of characters."""
+    n, m = F.size(observed_chars), F.size(target_chars)
+    none = F.lit(0)
+    return (F.when(observed_chars.isNull() | target_chars.isNull(), F.lit(None))
+            .when(n == 0, _counts(m, none, none)).when(m == 0, _counts(none, n, none))
+            .when(EVEN.fit(n, m), _profile(observed_chars, target_chars, EVEN))
+            .when(LONG.fit(n, m), _profile(observed_chars, target_chars, LONG))
+            .otherwise(F.raise_error(F.lit("two strings have too many characters to compare"))))
 
 
 def chars(text: Column) -> Column:
@@ -123,11 +148,10 @@ def with_edit_profile(df, observed: str, target: str, prefix: str = "n_"):
     """
     tmp_o, tmp_t, tmp_p = "__edit_o", "__edit_t", "__edit_p"
     staged = df.withColumn(tmp_o, chars(F.col(observed))).withColumn(tmp_t, chars(F.col(target)))
-    staged = staged.withColumn(tmp_p, packed_profile(F.col(tmp_o), F.col(tmp_t)))
-    n_ins, n_del, n_rep = unpack(F.col(tmp_p))
-    return (staged.withColumn(f"{prefix}ins", n_ins)
-            .withColumn(f"{prefix}del", n_del)
-            .withColumn(f"{prefix}rep", n_rep)
+    staged = staged.withColumn(tmp_p, edit_counts(F.col(tmp_o), F.col(tmp_t)))
+    return (staged.withColumn(f"{prefix}ins", F.col(tmp_p)["ins"])
+            .withColumn(f"{prefix}del", F.col(tmp_p)["del"])
+            .withColumn(f"{prefix}rep", F.col(tmp_p)["rep"])
             .drop(tmp_o, tmp_t, tmp_p))
 
 

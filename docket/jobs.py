@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from docket.plans import analysis, calibration, extraction, followup, intake, parsing, publishing
+from docket.plans import analysis, backlog, calibration, extraction, followup, intake, parsing, publishing
 from docket.streaming import jobs as streaming
 
 JOBS = {
@@ -47,6 +47,7 @@ JOBS = {
     "reupload_report": intake.reupload_report,
     "image_inventory": parsing.image_inventory,
     "parse_documents": parsing.parse_documents,
+    "parse_waiting_uploads": parsing.parse_waiting_uploads,
     "flatten_replies": parsing.flatten_replies,
     "parse_error_summary": parsing.parse_error_summary,
     "form_field_csv_roundtrip": parsing.form_field_csv_roundtrip,
@@ -58,6 +59,7 @@ JOBS = {
     "resolve_images": publishing.resolve_images,
     "document_status": publishing.document_status,
     "stage_latency": publishing.stage_latency,
+    "process_backlog": backlog.process_backlog,
     "stream_intake": streaming.stream_intake,
     "stream_extraction": streaming.stream_extraction,
     "stream_form_rows_extraction": streaming.stream_form_rows_extraction,

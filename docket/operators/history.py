@@ -4,7 +4,7 @@ and a value mixture model.
 The band is exact and found without a global sort: values are counted per
 distinct weight, the distinct weights are cut into about a thousand ranges at
 approximate quantiles, range totals locate the range holding each wanted rank,
-and only those ranges are ordered.
+and so on within that range until it is small enough to be ordered.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from docket.config import EXTREME_VALUE_ALPHA
 
+#: Ranges that a set of weights is cut into at a time.
+CUTS = 1000
 BAND_SCHEMA = "n bigint, lower double, upper double"
 
 
@@ -33,55 +35,51 @@ def weight_baseline(history: DataFrame) -> DataFrame:
             .dropDuplicates(["record_id"]))
 
 
+def _range_of_rank(part: DataFrame, rank: int) -> tuple[DataFrame, int]:
+    """The one of about ``CUTS`` ranges of ``part`` that holds ``rank``, and the
+    rank within it."""
+    cuts = part.approxQuantile("v", [i / CUTS for i in range(1, CUTS)], 0.25 / CUTS)
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="v", outputCol="range").transform(part)
+    for row in ranges.groupBy("range").agg(F.sum("c").alias("n")).orderBy("range").collect():
+        if rank <= row["n"]:
+            return ranges.filter(F.col("range") == row["range"]).drop("range"), rank
+        rank -= row["n"]
+    raise ValueError("the rank is beyond the last value")
+
+
 def select_ranks(values: DataFrame, column: str, ranks: list[int], n: int | None = None,
                  values_per_task: int = 1_000_000) -> dict[int, float]:
     """Exact k-th smallest values (1-based, repeats counted) for a few ranks.
 
-    One aggregation counts each distinct value. When there are more than
-    ``values_per_task`` values, approximate quantiles of the distinct values
-    cut them into ranges of about that size, range totals locate the range
-    holding each wanted rank, and only those ranges are ordered, each in its
-    own task. Smaller inputs are ordered in one task directly.
+    One aggregation counts each distinct value. While there are more than
+    ``values_per_task`` of them, approximate quantiles cut them into ranges and
+    only the one that holds the wanted rank is kept. The driver sees ``CUTS``
+    numbers a time, whatever the size. What is left is ordered in one task.
     """
-    wanted = sorted(set(ranks))
-    if not wanted:
-        return {}
     n = values.count() if n is None else n
-    counted = values.select(F.col(column).alias("v")).groupBy("v").agg(F.count("*").alias("c"))
-    ranges = max(1, -(-n // values_per_task))
-    if ranges == 1:
-        bucketed = counted.withColumn("b", F.lit(0.0))
-        where = {k: (0.0, k) for k in wanted if 1 <= k <= n}
-    else:
-        counted = counted.persist()
-        cuts = counted.approxQuantile("v", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-        splits = [-math.inf] + sorted(set(c for c in cuts if math.isfinite(c))) + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(counted)
-        totals = sorted((float(r["b"]), int(r["t"])) for r in
-                        bucketed.groupBy("b").agg(F.sum("c").alias("t")).collect())
-        # The range holding each wanted rank, and the rank inside that range.
-        where = {}
-        before = 0
-        for bucket, total in totals:
-            for k in wanted:
-                if k not in where and before < k <= before + total:
-                    where[k] = (bucket, k - before)
-            before += total
-    missing = [k for k in wanted if k not in where]
-    if missing:
+    if missing := [k for k in ranks if not 1 <= k <= n]:
         raise ValueError(f"ranks {missing} are outside 1..{n}")
-    running = F.sum("c").over(Window.partitionBy("b").orderBy("v")
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ordered = (bucketed.filter(F.col("b").isin(*sorted({b for b, _ in where.values()})))
-               .withColumn("upto", running).withColumn("from", F.col("upto") - F.col("c") + 1))
-    probe = values.sparkSession.createDataFrame(
-        [(b, r, k) for k, (b, r) in where.items()], "b double, r bigint, k bigint")
-    hits = (ordered.join(F.broadcast(probe), "b")
-            .filter((F.col("from") <= F.col("r")) & (F.col("r") <= F.col("upto")))
-            .select("k", "v").collect())
-    if ranges > 1:
-        counted.unpersist()
-    return {int(h["k"]): float(h["v"]) for h in hits}
+    counted = values.select(F.col(column).alias("v")).groupBy("v").agg(F.count("*").alias("c")).persist()
+
+    def order(part: DataFrame, *wanted: int) -> list[float]:
+        upto = part.select("v", F.sum("c").over(Window.orderBy("v")).alias("upto"))
+        return [float(v) for v in upto.agg(*(F.min(F.when(F.col("upto") >= k, F.col("v"))) for k in wanted)).first()]
+
+    ranks = sorted(set(ranks))
+    if not ranks:
+        found = []
+    elif counted.count() <= values_per_task:
+        found = order(counted, *ranks)
+    else:
+        found = []
+        for k in ranks:
+            part, rank = _range_of_rank(counted, k)
+            while part.count() > values_per_task:
+                part, rank = _range_of_rank(part, rank)
+            found += order(part, rank)
+    counted.unpersist()
+    return dict(zip(ranks, found))
 
 
 def band_ranks(n: int, alpha: str = EXTREME_VALUE_ALPHA) -> tuple[int, int]:
@@ -170,8 +168,8 @@ def fit_mixture(baseline: DataFrame, k: int = 3, column: str = "weight", seed: i
     log(sum of p_k N(x; mu_k, s_k)), so the components are real modes. EM
     finds a local optimum that depends on its random start, so it is run
     from ``restarts`` starts and the fit with the highest log-likelihood is
-    kept. The points are cached for the restarts. An empty history has no
-    components.
+    kept. Each pass reads every distinct weight once, with the number of its
+    records. An empty history has no components.
     """
     if baseline.isEmpty():
         return baseline.sparkSession.createDataFrame(
@@ -180,9 +178,10 @@ def fit_mixture(baseline: DataFrame, k: int = 3, column: str = "weight", seed: i
     from pyspark.ml.feature import VectorAssembler
 
     points = (VectorAssembler(inputCols=[column], outputCol="features")
-              .transform(baseline.select(column)).persist())
+              .transform(baseline.groupBy(column).agg(F.count("*").cast("double").alias("records"))).persist())
+
     def fit(attempt: int):
-        return GaussianMixture(k=k, seed=seed + attempt, maxIter=max_iter, featuresCol="features").fit(points)
+        return GaussianMixture(k=k, seed=seed + attempt, maxIter=max_iter, featuresCol="features", weightCol="records").fit(points)
 
     try:
         with ThreadPoolExecutor(max_workers=restarts) as pool:

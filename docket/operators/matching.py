@@ -61,6 +61,7 @@ RESULT_COLUMNS = ["doc_id", "field", "field_pos", "success", "error_type", "erro
 
 
 MATCH_COLUMNS = ["doc_id", "field_idx", "field_name", "field_value"]
+NAME_COLUMNS = ["doc_id", "field_idx", "field_name"]
 
 
 def distinct_rows(form_rows: DataFrame, columns: list[str] = MATCH_COLUMNS) -> DataFrame:
@@ -129,7 +130,8 @@ def candidates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_M
                broadcast_bytes: int = BROADCAST_SCORE_BYTES, labels: DataFrame | None = None,
                scored: tuple | None = None) -> DataFrame:
     """Every distinct row paired with every field and its likelihood:
-    ``doc_id, field_idx, field_name, field_value, label, field_pos, field, likelihood``.
+    ``label, doc_id, field_idx, field_pos, field, extractor, likelihood``. Values
+    are not read; they play no part in matching.
 
     ``labels`` (any table with a ``label`` column) saves deriving the
     vocabulary from the deduplicated rows; ``scored`` passes a score table
@@ -141,16 +143,17 @@ def candidates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_M
         labels if labels is not None else observed_labels(rows), fields, model)
     scores = scores.select("label", "field_pos", "field", "extractor", "likelihood")
     side = F.broadcast(scores) if size <= broadcast_bytes else scores
-    return labelled_rows(rows).join(side, "label")
+    return rows.select("doc_id", "field_idx", label("field_name").alias("label")).join(side, "label")
 
 
-def best_rows(cands: DataFrame) -> DataFrame:
-    """Per document and field: the max likelihood, the total, and the best row.
+def best_rows(cands: DataFrame, *more: str) -> DataFrame:
+    """Per document and field: the max likelihood, the total, and the best row's
+    ``field_idx`` and columns ``more``.
 
     ``min_by`` over ``(-likelihood, field_idx)`` takes the highest likelihood
     and the smallest index on ties; all three aggregates combine map-side.
     """
-    best = F.min_by(F.struct("field_idx", "field_name", "field_value"),
+    best = F.min_by(F.struct("field_idx", *more),
                     F.struct((-F.col("likelihood")).alias("l"), F.col("field_idx").alias("i")))
     return (cands.groupBy("doc_id", "field_pos", "field", "extractor")
             .agg(F.max("likelihood").alias("likelihood"),
@@ -177,7 +180,8 @@ def matched_rows(form_rows: DataFrame, fields: DataFrame, model: NoiseModel = DE
     totals = (named.join(side(scores), "label").groupBy("doc_id", "field_pos", "field", "extractor")
               .agg(F.max("likelihood").alias("likelihood"), F.sum("likelihood").alias("total_likelihood")))
     passing = scores.filter(F.col("likelihood") >= F.lit(model.likelihood_threshold))
-    best = best_rows(labelled_rows(form_rows).join(side(passing), "label")).select("doc_id", "field_pos", "best")
+    best = (best_rows(labelled_rows(form_rows).join(side(passing), "label"), "field_name", "field_value")
+            .select("doc_id", "field_pos", "best"))
     return totals.join(best, ["doc_id", "field_pos"], "left")
 
 
@@ -243,15 +247,23 @@ def extract_fields(form_rows: DataFrame, fields: DataFrame, band: tuple,
     return extract_values(gate(best, model), band)
 
 
+def merge_matches(parts: DataFrame) -> DataFrame:
+    """Results of ``matched_rows`` over separate sets of rows, as one over all."""
+    first = F.struct((-F.col("likelihood")).alias("l"), F.col("best.field_idx").alias("i"))
+    return (parts.groupBy("doc_id", "field_pos", "field", "extractor")
+            .agg(F.max("likelihood").alias("likelihood"), F.sum("total_likelihood").alias("total_likelihood"),
+                 F.min_by("best", first).alias("best")))
+
+
 def match_without_gates(rows: DataFrame, fields: DataFrame, model: NoiseModel = DEFAULT_MODEL,
                         labels: DataFrame | None = None) -> DataFrame:
     """Analysis-mode matching: the best row of every document and field,
     however poor: ``doc_id, field, matched_idx, matched_name, matched_value,
-    likelihood, posterior``."""
-    best = best_rows(candidates(rows, fields, model, labels=labels))
-    return best.select("doc_id", "field",
-                       F.col("best.field_idx").alias("matched_idx"),
-                       F.col("best.field_name").alias("matched_name"),
-                       F.col("best.field_value").alias("matched_value"),
-                       "likelihood",
-                       F.try_divide(F.col("likelihood"), F.col("total_likelihood")).alias("posterior"))
+    likelihood, posterior``. Rows are matched by name, and names and values are
+    then read of the best ones only."""
+    best = best_rows(candidates(distinct_rows(rows, NAME_COLUMNS), fields, model, labels=labels)).select(
+        "doc_id", "field_pos", "field", F.col("best.field_idx").alias("field_idx"), "likelihood",
+        F.try_divide(F.col("likelihood"), F.col("total_likelihood")).alias("posterior"))
+    return (rows.select(*MATCH_COLUMNS).join(best, ["doc_id", "field_idx"]).dropDuplicates(["doc_id", "field_pos"])
+            .select("doc_id", "field", F.col("field_idx").alias("matched_idx"), F.col("field_name").alias("matched_name"),
+                    F.col("field_value").alias("matched_value"), "likelihood", "posterior"))

@@ -25,7 +25,7 @@ def _candidates(spark: SparkSession, tables_dir: str, model: NoiseModel) -> Data
     """Distinct rows paired with every valid field and scored; the label
     vocabulary is read from the name column alone."""
     form_rows = read_table(spark, tables_dir, "form_rows")
-    return matching.candidates(matching.distinct_rows(form_rows), _fields(spark, tables_dir), model,
+    return matching.candidates(matching.distinct_rows(form_rows, matching.NAME_COLUMNS), _fields(spark, tables_dir), model,
                                labels=matching.observed_labels(form_rows))
 
 
@@ -108,22 +108,22 @@ def confidence_by_outcome(spark: SparkSession, tables_dir: str, model: NoiseMode
     and the mean and median of both confidences (NaN confidences ignored).
     """
     form_rows = read_table(spark, tables_dir, "form_rows")
-    best = matching.best_rows(_candidates(spark, tables_dir, model)).withColumn("field_idx", F.col("best.field_idx"))
-    confidences = (form_rows.select("doc_id", "field_idx", "name_confidence", "value_confidence")
-                   .dropDuplicates(["doc_id", "field_idx"]))
+    best = matching.best_rows(_candidates(spark, tables_dir, model)).withColumn("field_idx", F.col("best.field_idx")).drop("best")
+    best = (form_rows.select("doc_id", "field_idx", "field_value", "name_confidence", "value_confidence")
+            .join(best, ["doc_id", "field_idx"]).dropDuplicates(["doc_id", "field_pos"])
+            .withColumn("best", F.struct("field_idx", "field_value")))
     outcome = (F.when(F.col("success"), F.lit("success"))
                .when(F.col("error_type") == "field value", F.lit("no number"))
                .when(F.col("likelihood") < F.lit(model.likelihood_threshold), F.lit("absent"))
                .otherwise(F.lit("ambiguous")))
     # Outcomes do not depend on the extreme-value band.
-    results = (matching.extract_values(matching.gate(best, model), (0, None, None), "field_idx")
-               .select("doc_id", "field", "field_idx", outcome.alias("outcome")))
+    results = (matching.extract_values(matching.gate(best, model), (0, None, None), "name_confidence", "value_confidence")
+               .withColumn("outcome", outcome))
 
     def clean(c: str) -> F.Column:
         return F.when(~F.isnan(c), F.col(c))
 
-    return (results.join(confidences, ["doc_id", "field_idx"])
-            .groupBy("field", "outcome")
+    return (results.groupBy("field", "outcome")
             .agg(F.count("*").alias("n_docs"),
                  F.avg(clean("name_confidence")).alias("mean_name_confidence"),
                  F.percentile_approx(clean("name_confidence"), 0.5).alias("median_name_confidence"),

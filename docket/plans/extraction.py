@@ -48,8 +48,7 @@ def extract_fields(spark: SparkSession, tables_dir: str, model: NoiseModel = DEF
 def label_likelihoods(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
     """Every distinct observed label scored against every valid field, with
     how many rows and documents carry the label."""
-    rows = matching.distinct_rows(read_table(spark, tables_dir, "form_rows"),
-                                  ["doc_id", "field_idx", "field_name"])
+    rows = matching.distinct_rows(read_table(spark, tables_dir, "form_rows"), matching.NAME_COLUMNS)
     usage = labels_of_rows(rows).groupBy("label").agg(F.count("*").alias("n_rows"),
                                                       F.countDistinct("doc_id").alias("n_docs"))
     scores = matching.score_labels(usage.select("label"), _fields(spark, tables_dir), model)
@@ -66,7 +65,7 @@ def candidate_posteriors(spark: SparkSession, tables_dir: str,
     documents, so a very large document does not land in one task.
     """
     form_rows = read_table(spark, tables_dir, "form_rows")
-    cands = matching.candidates(matching.distinct_rows(form_rows), _fields(spark, tables_dir), model,
+    cands = matching.candidates(matching.distinct_rows(form_rows, matching.NAME_COLUMNS), _fields(spark, tables_dir), model,
                                 labels=matching.observed_labels(form_rows))
     best = matching.best_rows(cands).select(
         "doc_id", "field_pos", "total_likelihood", F.col("best.field_idx").alias("best_idx"))
@@ -79,7 +78,7 @@ def candidate_posteriors(spark: SparkSession, tables_dir: str,
 def match_fields(spark: SparkSession, tables_dir: str, model: NoiseModel = DEFAULT_MODEL) -> DataFrame:
     """Best row, raw value and posterior for every document and field, no gates."""
     form_rows = read_table(spark, tables_dir, "form_rows")
-    return matching.match_without_gates(matching.distinct_rows(form_rows), _fields(spark, tables_dir), model,
+    return matching.match_without_gates(form_rows, _fields(spark, tables_dir), model,
                                         labels=matching.observed_labels(form_rows))
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docket.operators import parsing
+from docket.functions.text import extension, mime_type, stem
+from docket.operators import followup, intake, parsing
 from docket.plans import matcher_sql
-from docket.session import run_dir
+from docket.session import run_dir, writer_tasks
 from docket.sources import form_csv
 from docket.sources.tables import read_table
 
@@ -27,6 +29,49 @@ def parse_documents(spark: SparkSession, tables_dir: str, parser_factory=parsing
     return spark.read.parquet(path)
 
 
+def waiting_uploads(upload_log: DataFrame, name_map: DataFrame, replies: DataFrame, form_rows: DataFrame,
+                    result_files: DataFrame) -> DataFrame:
+    """``upload_seq`` of the latest photo of each name that was never parsed, or
+    that was uploaded again since."""
+    processed = (replies.select("doc_id").union(form_rows.select("doc_id")).union(result_files.select(stem("file_name")))).distinct()
+    parsed_names = name_map.select("original_name", stem("unique_name").alias("doc_id")).join(processed, "doc_id", "left_semi")
+    never = (intake.distinct_events(upload_log, "object_name").transform(intake.with_decision).filter("accepted")
+             .join(parsed_names, F.col("object_name") == F.col("original_name"), "left_anti")
+             .groupBy("object_name").agg(F.max("upload_seq").alias("upload_seq")))
+    stale = followup.stale_documents(upload_log, name_map, replies, result_files)
+    return never.select("upload_seq").union(stale.select("latest_seq")).distinct()
+
+
+def parse_waiting_uploads(spark: SparkSession, tables_dir: str, parser_factory=parsing.SignatureParser,
+                          calls: int = parsing.CALLS, time_limit: float = parsing.TIME_LIMIT, out_dir: str | None = None) -> DataFrame:
+    """Parse every uploaded photo that still waits for the parser, many calls at
+    once and each with a time limit.
+
+    Writes the photos' ``answers`` and ``replies``, the table of replies with those
+    of these documents replaced. Returns a row for each photo with the value of its
+    first form field.
+    """
+    out = run_dir(spark, "parse_waiting_uploads", out_dir)
+    upload_log, name_map, replies, form_rows, result_files = (
+        read_table(spark, tables_dir, name) for name in ("upload_log", "name_map", "ocr_replies", "form_rows", "result_files"))
+    events = intake.accepted_events(upload_log).dropDuplicates(["upload_seq"]).join(
+        waiting_uploads(upload_log, name_map, replies, form_rows, result_files), "upload_seq", "left_semi")
+    names = intake.assign_unique_names(events.select("object_name").distinct(), name_map)
+    events.join(names, "object_name").select("upload_seq", "object_name", stem("unique_name").alias("doc_id"), "place").write.parquet(
+        os.path.join(out, "waiting"))
+    waiting = spark.read.parquet(os.path.join(out, "waiting"))
+    photos = intake.with_content(upload_log, waiting).select(
+        F.col("upload_seq").cast("string").alias("id"), mime_type(extension("object_name")).alias("mime_type"), "content")
+    # Photos are dealt evenly, as calls take much longer than reading does.
+    answers = parsing.parse_contents(photos.repartition(writer_tasks(spark)), parser_factory, calls, time_limit)
+    answers.write.parquet(os.path.join(out, "answers"))
+    answers = (spark.read.parquet(os.path.join(out, "answers")).withColumn("upload_seq", F.col("id").cast("long")).drop("id")
+               .join(waiting.drop("place"), "upload_seq"))
+    new = answers.select("doc_id", "pages", "parse_error", "parsed_at")
+    replies.join(new.select("doc_id"), "doc_id", "left_anti").unionByName(new).write.parquet(os.path.join(out, "replies"))
+    return answers.select("upload_seq", "object_name", "doc_id", "parse_error", F.expr("get(get(pages, 0).form_fields, 0).value").alias("field_value"))
+
+
 def flatten_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten parser replies into clean form rows, write one form-field CSV
     per document, and list the replies that gave no rows."""

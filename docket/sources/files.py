@@ -79,8 +79,17 @@ def write_named_lines(lines: DataFrame, folder: str, order: str, header: str) ->
      .select("name", "value").foreachPartition(write))
 
 
+def _decoded(name: str) -> Column:
+    """Spark gives file names URL-encoded, but for the plus sign."""
+    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
+
+
+def source_file() -> Column:
+    """The path of the file that a row was read from."""
+    return _decoded("_metadata.file_path")
+
+
 def file_stem(suffix: str) -> Column:
-    """The name, without ``suffix``, of the file that a row was read from.
-    Spark gives names URL-encoded, but for the plus sign."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name, without ``suffix``, of the file that a row was read from."""
+    name = _decoded("_metadata.file_name")
     return F.when(F.endswith(name, F.lit(suffix)), F.left(name, F.length(name) - len(suffix))).otherwise(name)

@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docket.functions import text
+from docket.functions import edits
 from docket.functions.edits import noise_likelihood, with_edit_profile
 from tests import brute
 
@@ -98,7 +99,7 @@ def test_profile_total_is_levenshtein(spark, pairs):
         assert row.total == row.lev
 
 
-def test_long_uneven_pairs_match_plain_dp(spark):
+def test_long_uneven_pairs_match_plain_dp(spark, monkeypatch):
     import random
     random.seed(3)
     # Made-up sentence-length labels.
@@ -106,3 +107,8 @@ def test_long_uneven_pairs_match_plain_dp(spark):
     pairs = [(t, "total weight") for t in long_texts] + [("total weight", t) for t in long_texts]
     for row in _profiles(spark, pairs):
         assert (row.n_ins, row.n_del, row.n_rep) == brute.profile(row.o, row.a)
+    # The same with so few bits that most pairs need the layout for long strings.
+    monkeypatch.setattr(edits, "EVEN", edits.Lanes(6, 4))
+    monkeypatch.setattr(edits, "LONG", edits.Lanes(9, 4))
+    for row in _profiles(spark, pairs):
+        assert (row.n_ins, row.n_del, row.n_rep) == brute.profile(row.o, row.a)

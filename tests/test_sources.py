@@ -41,12 +41,17 @@ def test_form_csv_round_trip_on_table(spark, odd_tables, scratch):
 
 
 def test_name_map_json_round_trip(spark, scratch):
-    pairs = spark.createDataFrame([("a b.jpg", "1.jpg"), ("c.png", "2.png")], "original_name string, unique_name string")
+    pairs = spark.createDataFrame([("a b.jpg", "1.jpg"), ("c.png", "2.png"), ('{"quoted", name}.jpg', "3.jpg"), ("line\nbreak,}.png", "4.png")],
+                                  "original_name string, unique_name string")
     path = os.path.join(scratch, "map")
-    os.makedirs(path)
-    with open(os.path.join(path, "mapping.json"), "w") as handle:
-        handle.write(name_map.name_map_json(pairs).first()["value"])
-    back = name_map.read_name_map_json(spark, path)
+    name_map.write_name_map_json(pairs, path)
+    assert sorted(map(tuple, name_map.read_name_map_json_lines(spark, path).collect())) == sorted(map(tuple, pairs.collect()))
+    text = "".join(open(os.path.join(path, x)).read() for x in sorted(os.listdir(path)) if x.startswith("part-"))
+    assert json.loads(text) == {r.original_name: r.unique_name for r in pairs.collect()}
+    whole = os.path.join(scratch, "mapping.json")
+    with open(whole, "w") as handle:
+        handle.write(text)
+    back = name_map.read_name_map_json(spark, whole)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, pairs.collect()))
 
 
