@@ -1,8 +1,10 @@
 """Cross-entropy difference: how much better a model of good text predicts a
-document than a model of all text does.
+document than a model of any text does.
 
-Both are bigram models over all words of the corpus, smoothed alike. The corpus
-is dealt into two halves by document id, and each half is scored by the counts
+Both are bigram models over all words of the corpus, smoothed alike. The second
+is the background: documents drawn by their ids from the whole corpus, about as
+much text as the good documents have. Models of unlike size would differ by what
+they have not seen, not by what they prefer. The corpus is dealt into two halves by document id, and each half is scored by the counts
 of the other, so that no document vouches for itself.
 
 Every word and every bigram is counted by its 64-bit hash, so the models grow
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docket.llm import words
@@ -34,6 +36,8 @@ from docket.llm.tables import map_arrow, stored
 
 #: Weight of a word's overall frequency against its counts after one other word.
 SMOOTHING = 4.0
+#: Documents get a number below this, which decides about their part in the background.
+DRAWS = 1 << 20
 #: Text of a chunk, and text whose words and bigrams fall into one range of hashes.
 CHUNK_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
 
@@ -62,11 +66,12 @@ def _documents(chunk: bytes) -> list[pa.RecordBatch]:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """Compressed documents of one half each, with the size of their text.
-    ``docs`` has ``doc_id``, ``text``, ``half`` and ``target``."""
+    """Compressed documents of one half each, with the size of their text and of
+    that of the target. ``docs`` has ``doc_id``, ``text``, ``half``, ``target`` and
+    ``draw``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, sizes, made = ([], []), [0, 0], TaskContext.get().partitionId() << 32
+        waiting, sizes, good, made = ([], []), [0, 0], [0, 0], TaskContext.get().partitionId() << 32
 
         def chunk(half: int) -> pa.RecordBatch:
             nonlocal made
@@ -74,42 +79,45 @@ def chunks(docs: DataFrame) -> DataFrame:
             with pa.ipc.new_stream(sink, waiting[half][0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 for part in waiting[half]:
                     stream.write_batch(part)
-            row = {"chunk": made, "half": half, "bytes": sizes[half], "documents": sink.getvalue().to_pybytes()}
-            made, sizes[half] = made + 1, 0
+            row = {"chunk": made, "half": half, "bytes": sizes[half], "target_bytes": good[half], "documents": sink.getvalue().to_pybytes()}
+            made, sizes[half], good[half] = made + 1, 0, 0
             waiting[half].clear()
             return pa.RecordBatch.from_pylist([row], pa.schema(
-                {"chunk": pa.int64(), "half": pa.int32(), "bytes": pa.int64(), "documents": pa.binary()}))
+                {"chunk": pa.int64(), "half": pa.int32(), "bytes": pa.int64(), "target_bytes": pa.int64(), "documents": pa.binary()}))
 
         for batch in words.slices(batches):
             for half in range(2):
-                if len(part := batch.filter(pa.array(batch["half"].to_numpy() == half)).select(["doc_id", "text", "target"])):
+                if len(part := batch.filter(pa.array(batch["half"].to_numpy() == half)).select(["doc_id", "text", "target", "draw"])):
                     waiting[half].append(part)
-                    sizes[half] += int(np.diff(words.buffer(part["text"])[1]).sum())
+                    size = np.diff(words.buffer(part["text"])[1])
+                    sizes[half] += int(size.sum())
+                    good[half] += int(size @ part["target"].to_numpy())
                     if sizes[half] >= CHUNK_BYTES:
                         yield chunk(half)
         yield from (chunk(half) for half in range(2) if waiting[half])
 
-    return map_arrow(docs, run, "chunk long, half int, bytes long, documents binary")
+    return map_arrow(docs, run, "chunk long, half int, bytes long, target_bytes long, documents binary")
 
 
-def counts(chunked: DataFrame, range_bits: int) -> DataFrame:
+def counts(chunked: DataFrame, range_bits: int, drawn: int) -> DataFrame:
     """For each chunk and range of hashes, in the order of the chunk's keys
-    there: their counts in all documents and in the target of the other half.
-    Also, once for each range, its numbers of words: different ones, and all
-    and those of the target by half."""
+    there: their counts in the background and in the target of the other half.
+    Also, once for each range, its numbers of words: different ones, and those of
+    the background and the target by half. Documents whose ``draw`` is below
+    ``drawn`` are the background."""
     shift = np.uint64(64 - range_bits)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, half, documents in zip(*(batch[x] for x in ("chunk", "half", "documents"))):
-                keys, target = [], []
+                keys, weights = [], []
                 for part in _documents(documents.as_py()):
                     found, single, at, pairs = _keys(part["text"])
-                    of_text, good = found.text, part["target"].to_numpy()
+                    of_text, member = found.text, np.stack([part["draw"].to_numpy() < drawn, part["target"].to_numpy()])
                     keys += [single, pairs]
-                    target += [good[of_text], good[of_text[at]]]
+                    weights += [member[:, of_text], member[:, of_text[at]]]
                 known, place = np.unique(np.concatenate(keys), return_inverse=True)
-                n, n_target = np.bincount(place, minlength=len(known)), np.bincount(place, np.concatenate(target), len(known))
+                n, n_target = (np.bincount(place, x, len(known)) for x in np.concatenate(weights, axis=1))
                 where = (known >> shift).astype(np.int64)
                 first = np.flatnonzero(np.diff(where, prepend=-1))
                 cuts = [*first.tolist(), len(known)]
@@ -145,6 +153,11 @@ def _loss(counts: np.ndarray, n_words: int, vocabulary: int, single: np.ndarray,
     return -np.log(p)
 
 
+def draw(doc_id: str = "doc_id") -> Column:
+    """A number below ``DRAWS`` for each document."""
+    return F.pmod(F.xxhash64(doc_id, F.lit("background")), F.lit(DRAWS)).cast("int")
+
+
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Per document: its words, mean loss by each model, and their difference,
     which is lowest for text most like the documents in ``target_ids``."""
@@ -152,9 +165,10 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     chosen = target_ids.select(F.col("doc_id").alias("chosen")).distinct()
     # Sorted on both sides at any size, as the ids can be too many to send to every task.
     marked = docs.select("doc_id", "text").join(chosen.hint("merge"), F.col("doc_id") == F.col("chosen"), "left")
-    chunked = stored(chunks(marked.select("doc_id", "text", half, F.col("chosen").isNotNull().cast("int").alias("target"))), "document_chunks")
-    size = chunked.agg(F.sum("bytes")).first()[0] or 0
-    counted = stored(counts(chunked, max(1, (size // RANGE_BYTES).bit_length())), "word_counts")
+    chunked = stored(chunks(marked.select("doc_id", "text", half, F.col("chosen").isNotNull().cast("int").alias("target"), draw().alias("draw"))), "document_chunks")
+    size, target_size = (x or 0 for x in chunked.agg(F.sum("bytes"), F.sum("target_bytes")).first())
+    drawn = DRAWS * target_size // max(size, 1)
+    counted = stored(counts(chunked, max(1, (size // RANGE_BYTES).bit_length()), drawn), "word_counts")
     vocabulary, *n_words = (x or 0 for x in counted.agg(*(F.sum(F.col("n_words")[i]) for i in range(5))).first())
 
     def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
