@@ -76,14 +76,12 @@ def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     return [items.filter(F.pmod(F.xxhash64("text"), F.lit(n)) == i) for i in range(n)]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: its words, the words hit and the items found in it."""
+def _search(docs: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+    """What all blocks find in each ``row``: its ``n_words``, the places of the
+    words hit, and the items."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {id_type}, n_words long, hits array<int>, items array<string>"
-    results, blocks = [], _blocks(benchmark)
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    if len(blocks) > 1:  # written, so that a row has the same number for every block
-        docs = stored(docs, "documents_by_block")
+    results = []
     for block in blocks:
         shared = docs.sparkSession.sparkContext.broadcast(Passages(block.toArrow()))
 
@@ -106,7 +104,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = (stored(found, "passages_by_block").groupBy("row")
                  .agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
                       F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
-    return found.select(
+    return found
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per document: its words, the words hit and the items found in it."""
+    blocks = _blocks(benchmark)
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if len(blocks) > 1:  # written, so that a row has the same number for every block
+        docs = stored(docs, "documents_by_block")
+    return _search(docs, blocks).select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.array_sort("items").alias("items"), (F.size("hits") > 0).alias("contaminated"))
 
@@ -129,22 +136,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All documents, with each run of hit words cut out of its text. The cut
-    leaves a line break, so that the words around it do not join."""
-    for block in _blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(Passages(block.toArrow()))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in words.slices(batches):
-                found, hit, items = shared.value.search(batch["text"])
-                data, at = words.buffer(batch["text"])
-                texts = batch["text"].to_pylist() if items else None
-                for i in items:
-                    low, high = found.first[i], found.first[i + 1]
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit[low:high], [False]]).astype(np.int8))) + low
+    leaves a line break, so that the words around it do not join. Nothing is cut
+    before all blocks of the benchmark have been looked for."""
+    row = "__row"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    found = _search(numbered.select(F.col(row).alias("row"), "doc_id", "text"), _blocks(benchmark)).filter(F.size("hits") > 0)
+    hits = stored(found.select(F.col("row").alias(row), F.col("hits").alias("__hits")), "hit_words")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches):
+            found, (data, at) = words.spans(batch["text"], words.ALPHANUMERIC, fold_case=True), words.buffer(batch["text"])
+            texts = batch["text"].to_pylist()
+            for i, places in enumerate(batch["__hits"].to_pylist()):
+                if places:
+                    hit = np.zeros(found.first[i + 1] - found.first[i] + 2, bool)
+                    hit[np.array(places) + 1] = True
+                    edges = np.flatnonzero(hit[1:] != hit[:-1]) + found.first[i]
                     borders = [at[i], *np.stack([found.start[edges[::2]], found.end[edges[1::2] - 1]], 1).ravel(), at[i + 1]]
                     texts[i] = "\n".join(data[a:b].tobytes().decode() for a, b in zip(borders[::2], borders[1::2]))
-                where = batch.schema.get_field_index("text")
-                yield batch if texts is None else batch.set_column(where, batch.schema.field(where), pa.array(texts, batch["text"].type))
+            where = batch.schema.get_field_index("text")
+            yield batch.set_column(where, batch.schema.field(where), pa.array(texts, batch["text"].type)).select(names)
 
-        docs = map_arrow(docs, run, docs.schema)
-    return docs
+    names = docs.columns
+    return map_arrow(numbered.join(hits, row, "left"), run, docs.schema)

@@ -13,7 +13,8 @@ from docket.llm import (decontamination, language, licenses, near_duplicates, pa
 from docket.sources.tables import read_table
 
 #: Session setting with the key of the pseudonyms. Without it each run has a key of its own.
-PSEUDONYM_KEY = "spark.docket.pseudonymKey"
+#: Spark leaves settings with "secret" in their name out of its logs.
+PSEUDONYM_KEY = "spark.docket.pseudonymSecret"
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,23 +23,30 @@ ROUNDS = 8  # even, so that both halves return to their places
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "access_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{12,}(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9])(?i:password|token|secret|api_key) ?= ?\"?[A-Za-z0-9]{8,}",
+    # After a colon, a word of letters alone is no secret.
+    "secret": r"(?<![A-Za-z0-9])(?i:password|token|secret|api_key)[\"']? ?(?:=|:(?= ?[\"']?[A-Za-z]*\d)) ?[\"']?[A-Za-z0-9]{8,}",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\d-])|(?<![\d/])\d\d?/\d\d?/\d{4}(?![\d/])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "international": r"(?<![\d+])\+[1-9](?:[ .()/-]{0,2}\d){7,14}(?!\d)",
     "phone": r"(?<![\d+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     # German and French numbers begin with 0, Spanish ones with 6 to 9.
-    "national": r"(?<![\d+.,/-])(?<!\d )(?:(?:\(0\d{1,4}\) ?|0\d{1,4}(?: ?[/-] ?|[ .]))\d(?:[ .-]?\d){4,8}|[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3}))(?![ .-]?\d)",
+    "spanish": r"[6-9]\d\d(?: \d{3}){2}(?! ?\d|[.,]\d)",
+    "national": r"(?<![\d+.,/-])(?<!\d )(?:(?:\(0\d{1,4}\) ?|0\d{1,4}(?: ?[/-] ?|[ .]))\d(?:[ .-]?\d){4,8}|[6-9]\d\d(?: \d\d){3})(?![ .-]?\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
 # Country codes have one to three digits, known by the first two.
 _COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
-_ANY = "|".join(f"(?:{x})" for x in PATTERNS.values())
+#: What must stand before a match. Numbers like 812 345 678 are mostly amounts.
+_BEFORE = {"spanish": r"(?=[6-9]\d\d \d)(?<=(?i:call|phone|tel|fax|m[oó]vil|mobile|llam|whatsapp)[^\d\n]{0,12})(?<!\d )"}
+_ANY = "|".join(f"(?:{_BEFORE.get(kind, '')}{x})" for kind, x in PATTERNS.items())
 
 FIRST_DATE, DATE_SIDES = "1900-01-01", (256, 285)  # up to 2099-10-03
 
 
+_SECRET = "__pseudonym_secret"
+
 # Each kind needs one of these, which is quickly seen.
 _HINT = "[0-9@=]|AKIA"
 
@@ -103,6 +110,22 @@ def _card(text: Column, key: Column) -> Column:
     return F.when(right(text), new).otherwise(text)
 
 
+def _remainder(text: Column) -> Column:
+    """The remainder by 97 of a text's digits and letters, A being 10."""
+    chars = F.filter(F.split(text, ""), lambda c: c != "")
+    return F.aggregate(chars, F.lit(0), lambda rest, c: F.when(c.between("0", "9"), F.pmod(rest * 10 + F.ascii(c) - 48, F.lit(97)))
+                       .otherwise(F.pmod(rest * 100 + F.ascii(c) - 55, F.lit(97))))
+
+
+def _iban(text: Column, key: Column) -> Column:
+    """Another account in the same country, with the right check digits."""
+    account = lambda x: F.replace(F.substring(x, F.lit(5), F.length(x)), F.lit(" "), F.lit(""))
+    country = F.substring(text, 1, 2)
+    new = _once(_characters(F.substring(text, F.lit(5), F.length(text)), key), lambda x: F.concat(
+        country, F.lpad((98 - _remainder(F.concat(F.replace(x, F.lit(" "), F.lit("")), country, F.lit("00")))).cast("string"), 2, "0"), x))
+    return F.when(_remainder(F.concat(account(text), F.substring(text, 1, 4))) == 1, new).otherwise(text)
+
+
 def _address(text: Column, key: Column) -> Column:
     parts = F.split(text, r"\.").cast("array<int>")
     new = _permuted(parts, F.array_repeat(F.lit(256), 4), key)
@@ -146,22 +169,26 @@ def _date(text: Column, key: Column) -> Column:
 
 
 _CHANGE = {
-    "email": _email, "access_key": lambda x, key: _after(x, "AKIA", key), "secret": lambda x, key: _after(x, r"\w+ ?= ?\"?", key),
+    "email": _email, "access_key": lambda x, key: _after(x, "AKIA", key), "secret": lambda x, key: _after(x, r"\w+[\"']? ?[=:] ?[\"']?", key),
+    "iban": _iban,
     "date": _date, "address": _address, "social": _social, "international": lambda x, key: _after(x, _COUNTRY, key),
-    "phone": _characters, "national": lambda x, key: _after(x, r"\(?\d", key), "card": _card,
+    "phone": _characters, "spanish": lambda x, key: _after(x, r"\d", key), "national": lambda x, key: _after(x, r"\(?\d", key), "card": _card,
 }
 
 
-def pseudonym(match: Column, key: str) -> Column:
+def pseudonym(match: Column, key: Column) -> Column:
     """The pseudonym of one found value."""
-    kinds = [(match.rlike(f"^(?:{pattern})$"), _CHANGE[kind](match, F.lit(f"{key}|{kind}"))) for kind, pattern in PATTERNS.items()]
+    kinds = [(match.rlike(f"^(?:{pattern})$"), _CHANGE[kind](match, F.concat(key, F.lit(f"|{kind}")))) for kind, pattern in PATTERNS.items()]
     return reduce(lambda rest, x: F.when(x[0], x[1]).otherwise(rest), reversed(kinds), match)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced; nothing else changes."""
+    """``docs`` with personal data in ``text`` replaced; nothing else changes. The
+    key is read from a table of one row, so that no plan or event log shows it."""
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
     text = F.col("text")
     found = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
     between = F.split(text, _ANY, -1)
-    changed = F.array_join(F.zip_with(between, F.transform(found, lambda x: pseudonym(x, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn("text", F.when(text.rlike(_HINT) & text.rlike(_ANY), changed).otherwise(text))
+    changed = F.array_join(F.zip_with(between, F.transform(found, lambda x: pseudonym(x, F.col(_SECRET))), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return (docs.withColumn(_SECRET, secret).withColumn("text", F.when(text.rlike(_HINT) & text.rlike(_ANY), changed).otherwise(text))
+            .drop(_SECRET))

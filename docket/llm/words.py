@@ -134,7 +134,7 @@ def bytes_per_text(counted: np.ndarray, text: pa.Array) -> np.ndarray:
     data, at = buffer(text)
     total, filled = np.zeros(len(at) - 1, np.int64), np.diff(at) > 0
     if filled.any():
-        total[filled] = np.add.reduceat(counted[data[: at[-1]]], at[:-1][filled], dtype=np.int64)
+        total[filled] = np.add.reduceat(counted[data[at[0] : at[-1]]], at[:-1][filled] - at[0], dtype=np.int64)
     return total
 
 

@@ -48,6 +48,17 @@ def test_passages(spark, documents, monkeypatch):
     assert cut[8] == sentence(9, 30) + " \n " + sentence(8, 5)
 
 
+def test_overlapping_items_are_cut_alike_in_any_number_of_blocks(spark, documents, monkeypatch):
+    own = sentence(4, 16).split()
+    tests = [(1, " ".join(own[:10])), (2, " ".join(own[6:])), (3, sentence(5, 30))]
+    texts = ["start " + " ".join(own) + " end", None, "", "clean text", sentence(5, 30) + " and " + " ".join(own)]
+    cuts = []
+    for most in (1 << 20, 60, 1):
+        monkeypatch.setattr(decontamination, "MAX_BLOCK_BYTES", most)
+        cuts.append({r.doc_id: r.text for r in decontamination.remove_passages(documents(texts), items(spark, tests)).collect()})
+    assert cuts[0] == cuts[1] == cuts[2] == {0: "start \n end", 1: None, 2: "", 3: "clean text", 4: "\n and \n"}
+
+
 def test_repeated_and_missing_ids(spark, documents, monkeypatch):
     """Every row has a result of its own, in one block and in several."""
     tests = [(i, sentence(i, 12)) for i in range(1, 6)]
