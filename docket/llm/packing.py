@@ -1,13 +1,17 @@
 """Packing documents into training sequences with little padding.
 
 Documents are tokenized and cut only where they exceed a sequence. The pieces'
-lengths, in grades of ``GRADE`` tokens, make a histogram of fixed size. Every
-way to fill a sequence with up to three grades is a recipe; non-negative least
+lengths make a histogram of fixed size: those up to ``2 * STEPS`` tokens are
+counted exactly, longer ones are rounded up by less than one part in ``STEPS``.
+A recipe fills a sequence with up to three of these sizes; non-negative least
 squares finds how often to use each so that the histogram is used up. The
-counts are rounded down, and what remains is packed greedily, longest grade
-first. Tasks then look up the place of each piece by its rank in its grade, so
+counts are rounded down, and what remains is packed greedily, longest size
+first. Tasks then look up the place of each piece by its rank in its size, so
 nothing but the histogram and the recipes ever passes through the driver.
 
+As shorter documents stay whole, a corpus of nothing but texts of, say, 3000
+tokens leaves a quarter of each sequence empty.
+
 A null text is empty: only its end id is packed. Repeated rows are packed
 repeatedly.
 """
@@ -30,17 +34,26 @@ from docket.llm.tables import map_arrow, stored
 from docket.llm.tokens import encoder, load
 
 SEQUENCE_TOKENS = 4096
-GRADE = 16
+#: Sizes between one power of two and the next, for pieces of more tokens than that.
+STEPS = 128
+#: Sizes that each size is combined with in recipes.
+PARTNERS = 32
 END_ID = 2
 
 
+def size_of(length: int) -> int:
+    """``length`` rounded up to a size of the histogram."""
+    step = max(1, (1 << (length - 1).bit_length() - 1) // STEPS) if length > 1 else 1
+    return -(-length // step) * step
+
+
 def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every document's pieces, with each one's grade and its rank among the
-    task's pieces of that grade."""
+    """Every document's pieces, with each one's size in the histogram and its
+    rank among the task's pieces of that size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task = encoder(tokenizer), TaskContext.get().partitionId()
-        seen = np.zeros(SEQUENCE_TOKENS // GRADE + 1, np.int64)
+        seen = np.zeros(SEQUENCE_TOKENS + 1, np.int64)
         for batch in words.slices(batches, 1 << 21):
             ids, at = known.encode(batch["text"])
             rows = []
@@ -49,9 +62,9 @@ def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
                 n = len(whole) // 4
                 for start in range(0, n, SEQUENCE_TOKENS):
                     length = min(SEQUENCE_TOKENS, n - start)
-                    grade = -(-length // GRADE)
-                    rows.append((doc, start, length, zlib.crc32(whole[4 * start : 4 * (start + length)]), n, grade, seen[grade]))
-                    seen[grade] += 1
+                    size = size_of(length)
+                    rows.append((doc, start, length, zlib.crc32(whole[4 * start : 4 * (start + length)]), n, size, seen[size]))
+                    seen[size] += 1
             columns = [pa.array(x) for x in zip(*rows)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(rows), task))], _COLUMNS)
 
@@ -59,89 +72,92 @@ def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
     return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in _COLUMNS[1:]))
 
 
-_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "grade", "rank", "task"]
+_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "rank", "task"]
 
 
-def recipes(most: int, depth: int = 3) -> list[tuple[int, ...]]:
-    """All ways to add up to ``most`` with at most three grades."""
-    found = [(most,)]
-    if depth > 1:
-        found += [(most - b, b) for b in range(1, most // 2 + 1)]
-    if depth > 2:
-        found += [(most - b - c, b, c) for c in range(1, most // 3 + 1) for b in range(c, (most - c) // 2 + 1)]
-    return found
+def recipes(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ways to fill ``most`` tokens to 99 % with up to three sizes: one piece of
+    the first, as many of the second as fit beside it, and the largest that fits
+    in the rest. Returns positions in ``sizes`` and numbers of pieces, a row for
+    each recipe."""
+    partners = np.unique(np.linspace(0, len(sizes) - 1, PARTNERS).astype(int))
+    one, many = (x.ravel() for x in np.meshgrid(partners, np.arange(len(sizes))))
+    n = (most - sizes[one]) // sizes[many]
+    rest = most - sizes[one] - n * sizes[many]
+    last = np.searchsorted(sizes, rest, "right") - 1
+    parts = np.stack([one, many, np.maximum(last, 0)], axis=1)
+    times = np.stack([np.ones_like(n), n, last >= 0], axis=1)
+    full = (sizes[parts] * times).sum(axis=1) >= 0.99 * most
+    return parts[full], times[full]
 
 
-def repeats(counts: np.ndarray, choices: list[tuple[int, ...]], steps: int = 400) -> np.ndarray:
+def repeats(counts: np.ndarray, parts: np.ndarray, times: np.ndarray, steps: int = 400) -> np.ndarray:
     """How often to use each recipe, by non-negative least squares against the
-    histogram (accelerated projected gradient)."""
-    uses = np.zeros((len(counts), len(choices)))
-    for i, recipe in enumerate(choices):
-        for grade in recipe:
-            uses[grade, i] += 1
-    step = 1 / np.linalg.norm(uses @ uses.T, 2)
-    x = ahead = np.zeros(len(choices))
+    histogram (accelerated projected gradient). Recipes are scaled to unit
+    length, as some hold thousands of pieces."""
+    length = np.sqrt((times.astype(float) ** 2).sum(axis=1))
+    scaled, n = times / length[:, None], len(counts)
+    gram = sum(np.bincount(parts[:, i] * n + parts[:, j], scaled[:, i] * scaled[:, j], n * n) for i in range(3) for j in range(3))
+    step = 1 / np.linalg.norm(gram.reshape(n, n), 2)
+    x = ahead = np.zeros(len(parts))
     for t in range(steps):
-        new = np.maximum(0, ahead - step * (uses.T @ (uses @ ahead - counts)))
+        over = np.bincount(parts.ravel(), (scaled * ahead[:, None]).ravel(), n) - counts
+        new = np.maximum(0, ahead - step * (scaled * over[parts]).sum(axis=1))
         x, ahead = new, new + t / (t + 3) * (new - x)
-    return x
+    return x / length
 
 
-def plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Recipes and how many sequences to make by each, using every piece of
-    the histogram (``counts`` by grade) exactly once."""
-    most, left, made = len(counts) - 1, counts.astype(np.int64).copy(), []
+def plan(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
+    """Recipes (numbers of pieces by size) and how many sequences to make by
+    each, using every piece of the histogram (``counts`` by size) exactly once."""
+    most, left, made = len(counts) - 1, counts.astype(np.int64), []
 
-    def make(recipe: tuple[int, ...], times: int) -> None:
-        need = Counter(recipe)
-        times = min(times, *(left[g] // n for g, n in need.items()))
+    def make(recipe: dict[int, int], times: int) -> None:
+        times = min(times, *(int(left[size]) // n for size, n in recipe.items()))
         if times > 0:
-            made.append((recipe, int(times)))
-            for g, n in need.items():
-                left[g] -= n * times
-
-    choices = recipes(most)
-    wanted = repeats(counts, choices)
-    for i in np.argsort(-wanted, kind="stable"):
-        if wanted[i] < 1:
-            break
-        make(choices[i], int(wanted[i]))
+            made.append((recipe, times))
+            for size, n in recipe.items():
+                left[size] -= n * times
+
+    sizes = np.flatnonzero(counts)
+    if sizes.size:
+        parts, times = recipes(sizes, most)
+        wanted = repeats(counts[sizes], parts, times) if len(parts) else np.zeros(0)
+        for i in np.argsort(-wanted, kind="stable"):
+            if wanted[i] < 1:
+                break
+            recipe = Counter()
+            for part, n in zip(parts[i], times[i]):
+                recipe[int(sizes[part])] += int(n)
+            make(dict(+recipe), int(wanted[i]))
     while left.any():
-        room, recipe, rest = most, [], left.copy()
-        while room and (fits := np.flatnonzero(rest[: room + 1])).size:
-            grade = int(fits[-1])
-            n = int(min(rest[grade], room // grade))
-            recipe += [grade] * n
-            rest[grade] -= n
-            room -= n * grade
-        make(tuple(recipe), int(left.max()))
+        room, recipe = most, {}
+        for size in np.flatnonzero(left)[::-1].tolist():
+            if size <= room:
+                recipe[size] = min(int(left[size]), room // size)
+                room -= size * recipe[size]
+        make(recipe, int(left.max()))
     return made
 
 
-def _places(made: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
-    """By grade, rows of: first rank, sequence of that rank, ranks for each
-    sequence."""
-    places, used, sequence = {}, Counter(), 0
+def _sequence(made: list[tuple[dict[int, int], int]]) -> Column:
+    """The sequence of each piece, by its size and its rank there."""
+    places, used, sequence = [], Counter(), 0
     for recipe, times in made:
-        for grade, n in Counter(recipe).items():
-            places.setdefault(grade, []).append((used[grade], sequence, n))
-            used[grade] += n * times
+        for size, n in recipe.items():
+            places.append((size, used[size], sequence, n))
+            used[size] += n * times
         sequence += times
-    return {grade: np.array(rows) for grade, rows in places.items()}
-
+    places = np.array(sorted(places), np.int64).reshape(-1, 4)
+    starts = (places[:, 0] << 48) + places[:, 1]
 
-def _sequence(places: dict[int, np.ndarray]) -> Column:
     @F.pandas_udf("long")
-    def look_up(grade: pd.Series, rank: pd.Series) -> pd.Series:
-        found = np.zeros(len(grade), np.int64)
-        for g in grade.unique():
-            mine = (grade == g).to_numpy()
-            first, sequence, each = places[g].T
-            i = np.searchsorted(first, rank[mine], "right") - 1
-            found[mine] = sequence[i] + (rank[mine].to_numpy() - first[i]) // each[i]
-        return pd.Series(found)
+    def look_up(size: pd.Series, rank: pd.Series) -> pd.Series:
+        size, rank = size.to_numpy(), rank.to_numpy()
+        _, first, sequence, each = places[np.searchsorted(starts, (size << 48) + rank, "right") - 1].T
+        return pd.Series(sequence + (rank - first) // each)
 
-    return look_up("grade", "rank")
+    return look_up("size", "rank")
 
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -149,14 +165,14 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     sequence and offset there. ``ids_crc32`` lets a loader that tokenizes
     again check what it got."""
     pieces = stored(_cut(docs, load(tokenizer_path, "word_bpe_49k.json")), "pieces")
-    by_task = stored(pieces.groupBy("grade", "task").count(), "pieces_by_task")
-    counts = np.zeros(SEQUENCE_TOKENS // GRADE + 1)
-    for grade, n in by_task.groupBy("grade").agg(F.sum("count")).collect():  # a row for each grade
-        counts[grade] = n
-    before = F.sum("count").over(Window.partitionBy("grade").orderBy("task")) - F.col("count")
-    ranked = (pieces.join(by_task.select("grade", "task", before.alias("before")), ["grade", "task"])
+    by_task = stored(pieces.groupBy("size", "task").count(), "pieces_by_task")
+    counts = np.zeros(SEQUENCE_TOKENS + 1)
+    for size, n in by_task.groupBy("size").agg(F.sum("count")).collect():  # a row for each size
+        counts[size] = n
+    before = F.sum("count").over(Window.partitionBy("size").orderBy("task")) - F.col("count")
+    ranked = (pieces.join(by_task.select("size", "task", before.alias("before")), ["size", "task"])
               .withColumn("rank", F.col("rank") + F.col("before")))
-    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("grade"), "rank")
-    return (ranked.withColumn("sequence_id", _sequence(_places(plan(counts))))
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    return (ranked.withColumn("sequence_id", _sequence(plan(counts)))
             .withColumn("offset", F.sum("length").over(in_order) - F.col("length"))
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))

@@ -58,15 +58,30 @@ def test_packing(documents, odd_corpus):
     assert packing.pack(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("text", [None, "ten words of which none is long or rare at all"])
+def test_short_texts_of_one_length_leave_little_padding(spark, documents, text):
+    """Sequences but for the last one are full to 98 %."""
+    docs = documents([text]).select("text").crossJoin(spark.range(20_000 if text is None else 4000).withColumnRenamed("id", "doc_id"))
+    total, sequences = packing.pack(docs).selectExpr("sum(length)", "count(distinct sequence_id)").first()
+    assert total >= 0.98 * 4096 * (sequences - 1)
+
+
+def test_sizes_are_close_to_lengths():
+    sizes = np.array([packing.size_of(n) for n in range(1, 4097)])
+    lengths = np.arange(1, 4097)
+    assert (sizes[:256] == lengths[:256]).all() and sizes.max() == 4096
+    assert (sizes >= lengths).all() and (sizes - lengths < lengths / 128).all()
+
+
 def test_plan_uses_every_piece_once():
     rng = np.random.default_rng(1)
     for counts in (np.zeros(33), rng.integers(0, 50, 33), rng.integers(0, 2, 33)):
         counts[0] = 0
         used = np.zeros(33, int)
         for recipe, times in packing.plan(counts):
-            assert sum(recipe) <= 32
-            for grade in recipe:
-                used[grade] += times
+            assert sum(size * n for size, n in recipe.items()) <= 32
+            for size, n in recipe.items():
+                used[size] += n * times
         assert (used == counts).all()
 
 
