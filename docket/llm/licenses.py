@@ -3,7 +3,8 @@
 A text is normalised with marks where sentences can end, and the sentences known
 from license texts and notices become identifiers. Ordered rules then name the license of
 each identifier sequence; a sequence that a rule has used is not matched again,
-so that a longer license comes before a part of it.
+so that a longer license comes before a part of it. ``SPDX-License-Identifier``
+lines name their licenses themselves.
 
 Only DataFrame functions are used, row by row: no shuffle, no joins. Null and
 empty texts have no sentences. Repeated rows give repeated results.
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Identifiers and the sentences of license texts and notices they stand for.
+#: ``<holder>`` is a name of up to twelve words.
 SENTENCES = {
     "rights-reserved": "All rights reserved.",
     "mit-notice": "Released under the MIT License.",
@@ -28,7 +30,11 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant-older": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "zero-bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by <holder>.",
+    "bsd-endorse-name": "The name of <holder> may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse": "Neither the name of <holder> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -61,7 +67,12 @@ RULES = [
     ("MIT", ["mit-grant", "mit-condition", "as-is-software"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-older"]),
+    ("0BSD", ["zero-bsd-grant"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse-name"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse-name"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-grant", "apache-copy"]),
     ("Apache-2.0", ["apache-grant"]),
@@ -102,17 +113,18 @@ _SENTENCE_END = r"(?<=[.!?])\s+(?!\d)|(?<=[.:!?])\s*\n|\n[^\p{L}\p{N}\n]*(?:\n|(
 # Words that open comment lines; signs go with all other punctuation.
 _COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|@?(?i:rem)|[Cc])(?=[ \t\r\n])"
 _CUT = "\x01"
+_HOLDER = "anyholder"
 
 
 def _normalised(sentence: str) -> str:
     """Lower-case words and digits, one space between them."""
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub("[^a-z0-9]+", " ", sentence.lower().replace("<holder>", _HOLDER)).strip()
 
 
 _KNOWN = {_normalised(sentence): name for name, sentence in SENTENCES.items()}
 # From one cut to another, after a list number or letter if there is one.
 _SENTENCE = (f"(?:^|{_CUT}) ?(?:[a-z0-9] )?("
-             + "|".join(x.replace(" ", f"[ {_CUT}]+") for x in sorted(_KNOWN, key=len, reverse=True))
+             + "|".join(x.replace(f" {_HOLDER}", "(?: [a-z0-9]+){1,12}?").replace(" ", f"[ {_CUT}]+") for x in sorted(_KNOWN, key=len, reverse=True))
              + f")(?= ?(?:{_CUT}|$))")
 
 
@@ -121,12 +133,33 @@ def sentence_ids(text: Column) -> Column:
     known = F.create_map(*(F.lit(x) for pair in _KNOWN.items() for x in pair))
     cut = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), _COMMENT_WORD, ""), _SENTENCE_END, f" {_CUT} ")
     found = F.regexp_extract_all(F.regexp_replace(F.lower(cut), f"[^a-z0-9{_CUT}]+", " "), F.lit(_SENTENCE), F.lit(1))
-    return F.transform(found, lambda x: known[F.regexp_replace(x, f"[ {_CUT}]+", " ")])
+
+    def name(sentence: Column) -> Column:
+        sentence = F.regexp_replace(sentence, f"[ {_CUT}]+", " ")
+        for before, after in (x.split(_HOLDER) for x in _KNOWN if _HOLDER in x):
+            sentence = F.regexp_replace(sentence, f"^{before}.+{after}$", f"{before}{_HOLDER}{after}")
+        return known[sentence]
+
+    return F.transform(found, name)
+
+
+_SPDX_NAME = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*+\)*+"
+_SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*+({_SPDX_NAME}(?:[ \t]++(?:AND|OR|WITH)[ \t]++{_SPDX_NAME})*+)"
+
+
+def declared(text: Column) -> Column:
+    """Licenses named in ``SPDX-License-Identifier`` lines, without exceptions
+    (``WITH``). The older names of GNU licenses are given as the present ones."""
+    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SPDX_LINE), F.lit(1))
+    names = F.split(F.regexp_replace(F.array_join(lines, " OR "), r"[()]|\.(?= |$)|\sWITH\s+\S+", ""), r"\s+(?:AND|OR)\s+")
+    gnu = r"^([AL]?GPL-\d\.\d)"
+    return F.transform(F.filter(names, lambda x: x != ""), lambda x: F.regexp_replace(
+        F.regexp_replace(x, gnu + "$", "$1-only"), gnu + r"\+$", "$1-or-later"))
 
 
 def recognise(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``sentence_ids`` and the distinct ``licenses`` of every
-    document, in the order of the rules."""
+    document, in the order of the rules; those declared only come last."""
     joined = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
 
     rules = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(" " + "  ".join(ids) + " ").alias("ids")) for name, ids in RULES))
@@ -135,5 +168,6 @@ def recognise(docs: DataFrame) -> DataFrame:
         F.contains(state["left"], rule["ids"]),
         F.struct(F.replace(state["left"], rule["ids"], F.lit(" | ")).alias("left"), F.array_append(state["found"], rule["license"]).alias("found")),
     ).otherwise(state), lambda state: F.array_distinct(state["found"]))
-    return (docs.select("doc_id", sentence_ids(F.col("text")).alias("sentence_ids"))
-            .withColumn("licenses", F.when(F.size("sentence_ids") > 0, matched).otherwise(F.array().cast("array<string>"))))
+    by_rule = F.when(F.size("sentence_ids") > 0, matched).otherwise(F.array().cast("array<string>"))
+    return (docs.select("doc_id", sentence_ids(F.col("text")).alias("sentence_ids"), declared(F.col("text")).alias("declared"))
+            .select("doc_id", "sentence_ids", F.array_union(by_rule, "declared").alias("licenses")))
