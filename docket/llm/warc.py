@@ -39,6 +39,22 @@ def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _parts(digest: str | None) -> tuple[str, str] | None:
+    """Algorithm and lower-case hex value of a digest, which can be written in
+    hex or base32; None if there is none or its algorithm is not known."""
+    name, _, value = (digest or "").strip().partition(":")
+    name = name.lower().replace("-", "")
+    size = hashlib.new(name).digest_size if name in hashlib.algorithms_guaranteed else 0
+    if not size:
+        return None
+    return name, value.lower() if len(value) == 2 * size else base64.b32decode(value.upper() + "=" * (-len(value) % 8)).hex()
+
+
+def _differs(data: bytes, digest: str | None) -> bool:
+    known = _parts(digest)
+    return known is not None and hashlib.new(known[0], data).hexdigest() != known[1]
+
+
 def record(page_id, url: str | None, payload: bytes, refers_to=None, digest: str | None = None) -> bytes:
     """A response, or a revisit if ``refers_to`` names a page, as a gzip member."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -65,12 +81,15 @@ class _Unpacked:
 
     def __init__(self, source):
         self.source, self.ready, self.packed = source, bytearray(), b""
-        self.member = zlib.decompressobj(31)
+        self.member, self.size = zlib.decompressobj(31), 0
 
     def _more(self) -> bool:
         if not self.packed:
             self.packed = self.source.read(READ_BYTES)
+            self.size += len(self.packed)
             if not self.packed:
+                if self.size and not self.member.eof:
+                    raise ValueError("the archive ends within a gzip member")
                 return False
         if self.member.eof:
             self.member = zlib.decompressobj(31)
@@ -100,21 +119,24 @@ class _Unpacked:
         return found
 
 
-def read_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
+def read_records(source, size: int | None = None) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (names in lower case) and block of each record. A block
-    that differs from its digest raises ``ValueError``."""
+    that differs from its digest raises ``ValueError``, and so does a file that
+    ends within a record or has other than ``size`` bytes, where that is given."""
     stream = _Unpacked(source)
     while (head := stream.until(b"\r\n\r\n")) is not None:
-        version, *lines = head.decode().split("\r\n")
+        version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
         if not version.startswith("WARC/"):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
-        fields = {k.lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}
+        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
         block = stream.take(int(fields["content-length"]))
         if stream.take(4) != b"\r\n\r\n":
             raise ValueError(f"{fields['warc-record-id']}: the content length is wrong")
-        if fields.get("warc-block-digest", _digest(block)) != _digest(block):
+        if _differs(block, fields.get("warc-block-digest")):
             raise ValueError(f"{fields['warc-record-id']}: the block differs from its digest")
         yield fields, block
+    if size not in (None, stream.size):
+        raise ValueError(f"the archive has {stream.size} bytes instead of {size}")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -144,43 +166,55 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return stored(map_arrow(marked, run, "path string, bytes long"), "archives")
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """One row for each record of the archives listed in ``path``. For a
-    revisit, length and digest are those of the payload it stands for."""
-
+def _describe(fields: dict[str, str], block: bytes) -> dict:
     def page(uri: str | None) -> int | None:
-        found = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+        found = re.fullmatch(f"<{_ID.format(r'(-?[0-9]+)')}>", uri or "")
         return int(found[1]) if found else None
 
-    def describe(fields: dict[str, str], block: bytes) -> dict:
+    kind, digest = fields["warc-type"], _parts(fields.get("warc-payload-digest"))
+    http, payload = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
-        kind, digest = fields["warc-type"], fields["warc-payload-digest"]
-        if kind == "response" and _digest(payload) != digest:
-            raise ValueError(f"{fields['warc-record-id']}: the payload differs from its digest")
-        return {
-            "page_id": page(fields["warc-record-id"]), "payload_bytes": int(re.search(rb"(?i)\ncontent-length: *(\d+)", http)[1]),
-            "payload_digest": base64.b32decode(digest.removeprefix("sha1:")).hex(), "record_type": kind, "refers_to": page(fields.get("warc-refers-to")),
-        }
+    size, sha1 = len(payload), hashlib.sha1(payload).hexdigest()
+    if kind == "revisit":
+        stated = re.search(rb"(?i)\ncontent-length: *(\d+)", http)
+        size, sha1 = int(stated[1]) if stated else None, digest[1] if digest and digest[0] == "sha1" else None
+    # Writers disagree on whether the digest of a chunked payload covers the chunks' headers.
+    elif not re.search(rb"(?i)\ntransfer-encoding:", http) and "warc-truncated" not in fields and _differs(payload, fields.get("warc-payload-digest")):
+        raise ValueError(f"{fields['warc-record-id']}: the payload differs from its digest")
+    return {"page_id": page(fields["warc-record-id"]), "payload_bytes": size, "payload_digest": sha1, "record_type": kind,
+            "refers_to": page(fields.get("warc-refers-to")), "record_id": fields["warc-record-id"].strip("<>"),
+            "target_uri": fields["warc-target-uri"].strip("<>") if "warc-target-uri" in fields else None}
+
+
+_PAGE = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
-    schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("record_type", pa.string()), ("refers_to", pa.int64())])
+
+def read_archives(archives: DataFrame) -> DataFrame:
+    """One row for each record of the archives listed in ``path``; where there is
+    a column ``bytes`` too, files of another size raise an error. For a revisit,
+    length and SHA-1 are those of the payload it stands for, as far as the record
+    states them. ``page_id`` and ``refers_to`` are null for records of other writers."""
+    schema = pa.schema([(c, pa.string() if c in ("payload_digest", "record_type", "record_id", "target_uri") else pa.int64())
+                        for c in (*_PAGE, "record_id", "target_uri")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (x for batch in batches for x in batch["path"].to_pylist()):
-            with open_file(path) as source:
+        for archive in (x for batch in batches for x in batch.to_pylist()):
+            with open_file(archive["path"]) as source:
                 rows = []
-                for fields, block in read_records(source):
-                    rows.append(describe(fields, block))
+                for fields, block in read_records(source, archive.get("bytes")):
+                    rows.append(_describe(fields, block))
                     if len(rows) == 10_000:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return map_arrow(archives.select("path").repartition(max(1, archives.count())), run,
-                     "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    files = archives.select("path", *(c for c in archives.columns if c == "bytes"))
+    return map_arrow(files.repartition(max(1, archives.count())), run,
+                     ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'long'}" for f in schema))
 
 
 def archives_round_trip(pages: DataFrame) -> DataFrame:
     """Write the pages to archives in the session's shared folder and list
     their records from the files."""
-    return read_archives(write_archives(pages, run_dir(pages.sparkSession, "warc")))
+    return read_archives(write_archives(pages, run_dir(pages.sparkSession, "warc"))).select(*_PAGE)
