@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from docket.plans import analysis, backlog, calibration, extraction, followup, intake, parsing, publishing
+from docket.plans import analysis, backlog, calibration, extraction, followup, intake, naming, parsing, publishing
 from docket.streaming import jobs as streaming
 
 JOBS = {
@@ -31,6 +31,8 @@ JOBS = {
     "reparse_failed_documents": followup.reparse_failed_documents,
     "field_value_outliers_by_site": followup.field_value_outliers_by_site,
     "label_drift_by_month": followup.label_drift_by_month,
+    "standardise_documents": naming.standardise_documents,
+    "cross_validate_noise_rates": naming.cross_validate_noise_rates,
     "top_labels": analysis.top_labels,
     "approx_top_labels": analysis.approx_top_labels,
     "approx_label_cardinality": analysis.approx_label_cardinality,
