@@ -31,6 +31,7 @@ JOBS = {
     "reparse_failed_documents": followup.reparse_failed_documents,
     "field_value_outliers_by_site": followup.field_value_outliers_by_site,
     "label_drift_by_month": followup.label_drift_by_month,
+    "delivered_weight_report": followup.delivered_weight_report,
     "standardise_documents": naming.standardise_documents,
     "cross_validate_noise_rates": naming.cross_validate_noise_rates,
     "top_labels": analysis.top_labels,
@@ -57,6 +58,7 @@ JOBS = {
     "parse_result_files": publishing.parse_result_files,
     "result_outcome_counts": publishing.result_outcome_counts,
     "publish_tickets": publishing.publish_tickets,
+    "recheck_published_weights": publishing.recheck_published_weights,
     "extract_and_publish": publishing.extract_and_publish,
     "resolve_images": publishing.resolve_images,
     "document_status": publishing.document_status,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docket.config import EXTREME_VALUE_ALPHA
-from docket.functions.text import label, stem
+from docket.functions.text import extract_number, label, stem
 from docket.operators.intake import distinct_events, with_decision
 from docket.operators.matching import materialize
 from docket.operators.parsing import field_count
@@ -114,6 +114,13 @@ def outliers_by_site(results: DataFrame, sites: DataFrame, history: DataFrame) -
                     F.coalesce((number < F.col("lower")) | (number > F.col("upper")), F.lit(False)).alias("outlier")))
 
 
+def upload_months(upload_log: DataFrame, name_map: DataFrame) -> DataFrame:
+    """``doc_id, month``: the first day of the month of each document's first upload."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.min("uploaded_at")) / F.lit(86_400_000_000)).cast("int"))
+    return (uploads_by_document(upload_log.select("object_name", "uploaded_at"), name_map)
+            .groupBy("doc_id").agg(F.trunc(day, "month").alias("month")))
+
+
 def label_drift(form_rows: DataFrame, name_map: DataFrame, upload_log: DataFrame) -> DataFrame:
     """Use of each label by the month of its documents' first upload: ``month,
     label, n_rows, n_docs, share, overall_share``.
@@ -121,9 +128,7 @@ def label_drift(form_rows: DataFrame, name_map: DataFrame, upload_log: DataFrame
     Rows are counted by document and label before they meet the uploads, so a
     document with very many rows brings one row for each of its labels.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.min("uploaded_at")) / F.lit(86_400_000_000)).cast("int"))
-    months = (uploads_by_document(upload_log.select("object_name", "uploaded_at"), name_map)
-              .groupBy("doc_id").agg(F.trunc(day, "month").alias("month")))
+    months = upload_months(upload_log, name_map)
     used = (form_rows.select("doc_id", "field_idx", label("field_name").alias("label")).distinct()
             .groupBy("doc_id", "label").agg(F.count("*").alias("n")))
     counts = materialize(used.join(months, "doc_id", "left").groupBy("month", "label")
@@ -134,3 +139,23 @@ def label_drift(form_rows: DataFrame, name_map: DataFrame, upload_log: DataFrame
     return (counts.join(by_month, F.col("month").eqNullSafe(F.col("m"))).join(by_label, "label")
             .select("month", "label", "n_rows", "n_docs", (F.col("n_rows") / F.col("in_month")).alias("share"),
                     (F.col("with_label") / total).alias("overall_share")))
+
+
+def delivered_weights(documents: DataFrame, answers: DataFrame, months: DataFrame, sites: DataFrame) -> DataFrame:
+    """Weight by month of upload and site: ``month, site, n_docs, n_weighed,
+    n_trusted, total_kg, trusted_kg``.
+
+    ``documents`` holds each ``doc_id`` once. ``answers`` are field results, of
+    which a document's first by ``field_pos`` counts. A weight is trusted when it
+    passed both checks.
+    """
+    first = answers.groupBy("doc_id").agg(F.min_by(
+        F.struct("success", "value", "extreme_value_check", "decimal_place_check"), "field_pos").alias("a"))
+    kg = F.when(F.col("a.success"), extract_number("a.value").try_cast("double"))
+    trusted = F.col("a.extreme_value_check") & F.col("a.decimal_place_check")
+    site = sites.groupBy("doc_id").agg(F.min(site_name("site")).alias("site"))
+    return (documents.join(first, "doc_id", "left").join(months, "doc_id", "left").join(site, "doc_id", "left")
+            .select("month", "site", kg.alias("kg"), F.when(trusted, kg).alias("trusted"))
+            .groupBy("month", "site")
+            .agg(F.count("*").alias("n_docs"), F.count("kg").alias("n_weighed"), F.count("trusted").alias("n_trusted"),
+                 F.coalesce(F.sum("kg"), F.lit(0.0)).alias("total_kg"), F.coalesce(F.sum("trusted"), F.lit(0.0)).alias("trusted_kg")))

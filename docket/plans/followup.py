@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docket.operators import followup
+from docket.functions.text import label, stem
+from docket.operators import followup, history, matching, parsing, results, specs
 from docket.plans import extraction
 from docket.session import run_dir
 from docket.sources.tables import read_table
@@ -41,3 +42,25 @@ def field_value_outliers_by_site(spark: SparkSession, tables_dir: str) -> DataFr
 def label_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each observed label by month of upload."""
     return followup.label_drift(*_tables(spark, tables_dir, "form_rows", "name_map", "upload_log"))
+
+
+def delivered_weight_report(spark: SparkSession, tables_dir: str, field: str = "total weight") -> DataFrame:
+    """Weight delivered by month of upload and site, over all documents whatever
+    stage they have reached, and how much of it passed the checks.
+
+    A document's weight comes from its written result, else from its form rows,
+    else from its parser reply. Rows without a ``doc_id`` belong to no document.
+    """
+    result_files, form_rows, replies, field_specs, weights, name_map, upload_log, sites = _tables(
+        spark, tables_dir, "result_files", "form_rows", "ocr_replies", "field_specs", "weight_history", "name_map",
+        "upload_log", "document_sites")
+    wanted = label("field") == field
+    columns = ["doc_id", "field_pos", "success", "value", "extreme_value_check", "decimal_place_check"]
+    written = results.field_rows(results.with_parsed_body(results.latest_versions(result_files)))
+    band = history.extreme_value_band(history.weight_baseline(weights))
+    extracted = matching.extract_fields(parsing.waiting_rows(form_rows, replies, result_files),
+                                        specs.valid_fields(field_specs).filter(wanted), band)
+    answers = written.filter(wanted).select(*columns).unionByName(extracted.select(*columns))
+    documents = (result_files.select(stem("file_name").alias("doc_id")).union(form_rows.select("doc_id"))
+                 .union(replies.select("doc_id")).filter("doc_id is not null").distinct())
+    return followup.delivered_weights(documents, answers, followup.upload_months(upload_log, name_map), sites)

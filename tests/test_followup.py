@@ -7,8 +7,10 @@ import pytest
 from docket.config import NoiseModel
 from docket.operators import calibration, followup
 from docket.plans import calibration as calibration_jobs
+from docket.plans import extraction, publishing
 from docket.plans import followup as jobs
 from docket.sources.tables import SCHEMAS, read_table
+from docket.streaming.jobs import stream_extraction
 
 
 def _at(day, month=1):
@@ -111,9 +113,41 @@ def test_recalibrated_gate_lets_as_many_pairs_pass(spark, small_tables):
     assert calibration.recalibrated_model(pairs.limit(0), base) == base
 
 
+def test_delivered_weights(spark):
+    documents = spark.createDataFrame([(f"d{i}",) for i in range(1, 7)], "doc_id string")
+    answers = spark.createDataFrame(
+        [("d1", 3, True, "5.", True, True), ("d1", 4, True, "900", True, True), ("d2", 0, True, "2.5", True, False),
+         ("d3", 0, False, None, None, None), ("d4", 0, True, "none", True, True), ("d5", 0, True, "7", None, True)],
+        "doc_id string, field_pos int, success boolean, value string, extreme_value_check boolean, decimal_place_check boolean")
+    january = date(2025, 1, 1)
+    months = spark.createDataFrame([(f"d{i}", january) for i in (1, 2, 3, 6)], "doc_id string, month date")
+    sites = spark.createDataFrame([("d1", " A"), ("d1", " A"), ("d2", "a"), ("d3", "a"), ("d6", None)], SCHEMAS["document_sites"])
+    assert _rows(followup.delivered_weights(documents, answers, months, sites)) == [
+        (None, None, 2, 1, 0, 7.0, 0.0), (january, "a", 3, 2, 1, 7.5, 5.0), (january, None, 1, 0, 0, 0.0, 0.0)]
+
+
+def test_delivered_weight_report_adds_up_single_answers(spark, small_tables):
+    """The report's totals against the answers of the three jobs it draws on."""
+    answers = {}
+    for job in (stream_extraction, extraction.extract_fields, publishing.parse_result_files):
+        found = {}
+        for r in job(spark, small_tables).orderBy("field_pos").collect():
+            if r.field.lower() == "total weight":
+                found.setdefault(r.doc_id, r)
+        answers |= found
+    weighed = [r for r in answers.values() if r.success and r.value]
+    trusted = [r for r in weighed if r.extreme_value_check and r.decimal_place_check]
+    documents = {r.doc_id for t in ("form_rows", "ocr_replies") for r in read_table(spark, small_tables, t).select("doc_id").collect()}
+    documents |= {r.file_name.split(".")[0] for r in read_table(spark, small_tables, "result_files").select("file_name").collect()}
+    report = jobs.delivered_weight_report(spark, small_tables).collect()
+    assert len({(r.month, r.site) for r in report}) == len(report) > 1
+    assert [sum(r[i] for r in report) for i in (2, 3, 4)] == [len(documents), len(weighed), len(trusted)]
+    assert [sum(r[i] for r in report) for i in (5, 6)] == pytest.approx([sum(float(r.value) for r in x) for x in (weighed, trusted)])
+
+
 def test_jobs_on_tables_with_odd_rows(spark, odd_tables):
     for job in (jobs.stale_documents, jobs.reparse_failed_documents, jobs.field_value_outliers_by_site,
-                jobs.label_drift_by_month, calibration_jobs.recalibration_impact):
+                jobs.label_drift_by_month, jobs.delivered_weight_report, publishing.recheck_published_weights, calibration_jobs.recalibration_impact):
         assert job(spark, odd_tables).count() >= 0
     pairs = read_table(spark, odd_tables, "labelled_pairs").replace({"": None}, subset=["actual_field_name"])
     back = calibration_jobs.import_labelled_files(spark, odd_tables)
