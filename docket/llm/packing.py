@@ -1,16 +1,15 @@
 """Packing documents into training sequences with little padding.
 
-Documents are tokenized and cut only where they exceed a sequence. The pieces'
+Documents are tokenized and cut where they exceed a sequence. The pieces'
 lengths make a histogram of fixed size: those up to ``2 * STEPS`` tokens are
 counted exactly, longer ones are rounded up by less than one part in ``STEPS``.
 A recipe fills a sequence with up to three of these sizes; non-negative least
 squares finds how often to use each so that the histogram is used up. The
 counts are rounded down, and what remains is packed greedily, longest size
-first. Tasks then look up the place of each piece by its rank in its size, so
-nothing but the histogram and the recipes ever passes through the driver.
-
-As shorter documents stay whole, a corpus of nothing but texts of, say, 3000
-tokens leaves a quarter of each sequence empty.
+first. Where that leaves more than a hundredth of a sequence empty, a longer piece
+is cut to fill it, and its rest is packed like any other piece. Tasks then look up
+the place of each piece by its rank in its size, so nothing but the histogram and
+the recipes ever passes through the driver.
 
 A null text is empty: only its end id is packed. Repeated rows are packed
 repeatedly.
@@ -19,14 +18,14 @@ repeatedly.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docket.llm import words
@@ -38,6 +37,8 @@ SEQUENCE_TOKENS = 4096
 STEPS = 128
 #: Sizes that each size is combined with in recipes.
 PARTNERS = 32
+#: Pieces are cut to fill a gap after a multiple of so many tokens.
+GRID = 32
 END_ID = 2
 
 
@@ -48,8 +49,9 @@ def size_of(length: int) -> int:
 
 
 def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every document's pieces, with each one's size in the histogram and its
-    rank among the task's pieces of that size."""
+    """Every document's pieces, with each one's size in the histogram, its rank
+    among the task's pieces of that size, and the checksums of its beginnings at
+    all places where it may be cut."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task = encoder(tokenizer), TaskContext.get().partitionId()
@@ -62,17 +64,20 @@ def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
                 n = len(whole) // 4
                 for start in range(0, n, SEQUENCE_TOKENS):
                     length = min(SEQUENCE_TOKENS, n - start)
-                    size = size_of(length)
-                    rows.append((doc, start, length, zlib.crc32(whole[4 * start : 4 * (start + length)]), n, size, seen[size]))
+                    size, sums = size_of(length), array("I", [0])
+                    for cut in range(start, start + length, GRID):
+                        sums.append(zlib.crc32(whole[4 * cut : 4 * min(cut + GRID, start + length)], sums[-1]))
+                    rows.append((doc, start, length, sums[-1], n, size, seen[size], sums.tobytes()))
                     seen[size] += 1
             columns = [pa.array(x) for x in zip(*rows)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(rows), task))], _COLUMNS)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in _COLUMNS[1:]))
+    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {id_type}, start long, length long, ids_crc32 long, "
+                     "doc_tokens long, size long, rank long, sums binary, task long")
 
 
-_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "rank", "task"]
+_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "rank", "sums", "task"]
 
 
 def recipes(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,17 +112,27 @@ def repeats(counts: np.ndarray, parts: np.ndarray, times: np.ndarray, steps: int
     return x / length
 
 
-def plan(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
+def plan(counts: np.ndarray) -> list[tuple[dict, int]]:
     """Recipes (numbers of pieces by size) and how many sequences to make by
-    each, using every piece of the histogram (``counts`` by size) exactly once."""
+    each, using every piece of the histogram (``counts`` by size) exactly once.
+
+    A key ``(size, head)`` stands for pieces of which the first ``head`` tokens
+    go into the sequence. Their rests are then pieces of ``size - head``."""
     most, left, made = len(counts) - 1, counts.astype(np.int64), []
+    rounding = most // 2 // STEPS  # a piece is shorter than its size by less than that
 
-    def make(recipe: dict[int, int], times: int) -> None:
-        times = min(times, *(int(left[size]) // n for size, n in recipe.items()))
+    def make(recipe: dict, times: int) -> None:
+        needed = Counter()
+        for part, n in recipe.items():
+            needed[part[0] if isinstance(part, tuple) else part] += n
+        times = min(times, *(int(left[size]) // n for size, n in needed.items()))
         if times > 0:
             made.append((recipe, times))
-            for size, n in recipe.items():
+            for size, n in needed.items():
                 left[size] -= n * times
+            for part in recipe:
+                if isinstance(part, tuple):
+                    left[part[0] - part[1]] += times
 
     sizes = np.flatnonzero(counts)
     if sizes.size:
@@ -131,33 +146,74 @@ def plan(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
                 recipe[int(sizes[part])] += int(n)
             make(dict(+recipe), int(wanted[i]))
     while left.any():
-        room, recipe = most, {}
+        room, recipe, longest = most, {}, 0
         for size in np.flatnonzero(left)[::-1].tolist():
             if size <= room:
                 recipe[size] = min(int(left[size]), room // size)
                 room -= size * recipe[size]
+            if left[size] > recipe.get(size, 0):
+                longest = max(longest, size)
+        head = min(room, longest - rounding) // GRID * GRID
+        if head > 0 and room > most // 100:
+            recipe[longest, head] = 1
         make(recipe, int(left.max()))
     return made
 
 
-def _sequence(made: list[tuple[dict[int, int], int]]) -> Column:
-    """The sequence of each piece, by its size and its rank there."""
-    places, used, sequence = [], Counter(), 0
+def _places(made: list[tuple[dict, int]], counts: np.ndarray) -> np.ndarray:
+    """Where the pieces of each size go, in order of size and rank: a row holds a
+    size, the first rank that it is about, the sequence of that piece, how many
+    such pieces a sequence takes, and for cut pieces the tokens that go there and
+    the rank that the first one's rest has among the pieces of its own size."""
+    places, used, known, sequence = [], Counter(), counts.astype(np.int64), 0
     for recipe, times in made:
-        for size, n in recipe.items():
-            places.append((size, used[size], sequence, n))
+        for part, n in recipe.items():
+            size, head = part if isinstance(part, tuple) else (part, 0)
+            places.append((size, used[size], sequence, n, head, known[size - head]))
             used[size] += n * times
+            if head:
+                known[size - head] += times
         sequence += times
-    places = np.array(sorted(places), np.int64).reshape(-1, 4)
-    starts = (places[:, 0] << 48) + places[:, 1]
+    return np.array(sorted(places), np.int64).reshape(-1, 6)
+
 
-    @F.pandas_udf("long")
-    def look_up(size: pd.Series, rank: pd.Series) -> pd.Series:
-        size, rank = size.to_numpy(), rank.to_numpy()
-        _, first, sequence, each = places[np.searchsorted(starts, (size << 48) + rank, "right") - 1].T
-        return pd.Series(sequence + (rank - first) // each)
+def _checksum(sums: np.ndarray, low: int, high: int, length: int) -> int:
+    """The CRC-32 of a piece's tokens from ``low`` to ``high``, from those of its
+    beginnings: what the tokens before ``low`` add to the sum is the same as
+    they would add before as many zeros."""
+    before, upto = int(sums[low // GRID]), int(sums[-1] if high == length else sums[high // GRID])
+    zeros = bytes(4 * (high - low))
+    return upto ^ zlib.crc32(zeros, before) ^ zlib.crc32(zeros)
 
-    return look_up("size", "rank")
+
+def _placed(pieces: DataFrame, places: np.ndarray) -> DataFrame:
+    """The pieces, cut further where the plan says so, with their sequences."""
+    starts = (places[:, 0] << 48) + places[:, 1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, rank, length = (batch[c].to_numpy() for c in ("size", "rank", "length"))
+            row, at, parts = np.arange(len(size)), np.zeros(len(size), np.int64), []
+            while len(row):
+                _, first, sequence, each, head, rest = places[np.searchsorted(starts, (size << 48) + rank, "right") - 1].T
+                end = np.where(head > 0, at + head, length[row])
+                parts.append((row, at, end, sequence + (rank - first) // each, size, rank))
+                cut = head > 0
+                row, at, size, rank = row[cut], end[cut], (size - head)[cut], (rest + rank - first)[cut]
+            row, at, end, sequence, size, rank = (np.concatenate(x) for x in zip(*parts)) if parts else np.zeros((6, 0), np.int64)
+            sums = batch["ids_crc32"].to_numpy()[row]
+            for i in np.flatnonzero(end - at < length[row]):
+                known = np.frombuffer(batch["sums"][int(row[i])].as_py(), np.uint32)
+                sums[i] = _checksum(known, int(at[i]), int(end[i]), int(length[row[i]]))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(row)), *map(pa.array, (batch["start"].to_numpy()[row] + at, end - at, sums,
+                 batch["doc_tokens"].to_numpy()[row], sequence, size, rank))], _PLACED)
+
+    id_type = pieces.schema["doc_id"].dataType.simpleString()
+    return map_arrow(pieces, run, f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in _PLACED[1:]))
+
+
+_PLACED = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "size", "rank"]
 
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -173,6 +229,6 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     ranked = (pieces.join(by_task.select("size", "task", before.alias("before")), ["size", "task"])
               .withColumn("rank", F.col("rank") + F.col("before")))
     in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return (ranked.withColumn("sequence_id", _sequence(plan(counts)))
+    return (_placed(ranked, _places(plan(counts), counts))
             .withColumn("offset", F.sum("length").over(in_order) - F.col("length"))
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))

@@ -35,29 +35,46 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def test_packing(documents, odd_corpus):
+def check_packing(docs):
+    """Every id lies in one piece and every sequence has no gaps. Returns the
+    tokens packed and the number of sequences."""
     encode = plain("word_bpe_49k.json")
+    rows = packing.pack(docs).collect()
+    pieces, sequences = {}, {}
+    for r in rows:
+        pieces.setdefault(r.doc_id, []).append(r)
+        sequences.setdefault(r.sequence_id, []).append(r)
+    for doc in docs.collect():
+        ids, at = encode(doc.text) + [2], 0
+        for r in sorted(pieces.pop(doc.doc_id), key=lambda r: r.start):
+            assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), crc(ids[at : at + r.length]))
+            at += r.length
+        assert at == len(ids)
+    assert not pieces
+    for parts in sequences.values():
+        parts.sort(key=lambda r: r.offset)
+        assert [r.offset for r in parts] == [sum(p.length for p in parts[:i]) for i in range(len(parts))]
+        assert sum(r.length for r in parts) <= 4096
+    return sum(r.length for r in rows), len(sequences)
+
+
+def test_packing(documents, odd_corpus):
     for docs, most_padding in ((documents(ODD_TEXTS), 1), (odd_corpus, 0.02)):
-        rows = packing.pack(docs).collect()
-        pieces, sequences = {}, {}
-        for r in rows:
-            pieces.setdefault(r.doc_id, []).append(r)
-            sequences.setdefault(r.sequence_id, []).append(r)
-        for doc in docs.collect():
-            ids, at = encode(doc.text) + [2], 0
-            for r in sorted(pieces.pop(doc.doc_id), key=lambda r: r.start):
-                assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), crc(ids[at : at + r.length]))
-                at += r.length
-            assert at == len(ids)
-        assert not pieces
-        for parts in sequences.values():
-            parts.sort(key=lambda r: r.offset)
-            assert [r.offset for r in parts] == [sum(p.length for p in parts[:i]) for i in range(len(parts))]
-            assert sum(r.length for r in parts) <= 4096
-        assert 1 - sum(r.length for r in rows) / 4096 / len(sequences) <= most_padding
+        tokens_packed, sequences = check_packing(docs)
+        assert 1 - tokens_packed / 4096 / sequences <= most_padding
     assert packing.pack(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("least, most, texts", [(315, 315, 600), (2999, 2999, 200), (1500, 4000, 200)])
+def test_texts_that_do_not_fit_together_are_cut(documents, least, most, texts):
+    """Sequences but for the last one are full to 98 %."""
+    rng = random.Random(4)
+    some = ["the", "house", "and", "water", "one", "time"]
+    docs = documents([" ".join(rng.choice(some) for _ in range(rng.randint(least, most))) for _ in range(texts)])
+    tokens_packed, sequences = check_packing(docs)
+    assert tokens_packed >= 0.98 * 4096 * (sequences - 1)
+
+
 @pytest.mark.parametrize("text", [None, "ten words of which none is long or rare at all"])
 def test_short_texts_of_one_length_leave_little_padding(spark, documents, text):
     """Sequences but for the last one are full to 98 %."""
@@ -85,6 +102,25 @@ def test_plan_uses_every_piece_once():
         assert (used == counts).all()
 
 
+def test_plan_with_cuts_uses_every_token_once():
+    """Rests of cut pieces are packed too, each in a place of its own."""
+    counts = np.zeros(4097)
+    counts[[316, 1504, 2000, 3008, 4000]] = [100, 7, 90, 1, 40]
+    made = packing.plan(counts)
+    places = packing._places(made, counts)
+    left, room = counts.copy(), []
+    for recipe, times in made:
+        used = 0
+        for part, n in recipe.items():
+            size, head = part if isinstance(part, tuple) else (part, 0)
+            left[size] -= n * times
+            left[size - head] += times if head else 0
+            used += n * (head or size)
+        room += [4096 - used] * times
+    assert not left.any() and min(room) >= 0 and (places[:, 4] > 0).any()
+    assert 4096 * len(room) - sum(room) == (counts * np.arange(4097)).sum()
+
+
 def test_searchable_file():
     ids = np.random.default_rng(2).integers(0, 300, 5000) ** 2 % 50_000
     token_files.BLOCK_BITS, before = 1024, token_files.BLOCK_BITS
