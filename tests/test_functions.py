@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -112,3 +114,12 @@ def test_long_uneven_pairs_match_plain_dp(spark, monkeypatch):
     monkeypatch.setattr(edits, "LONG", edits.Lanes(9, 4))
     for row in _profiles(spark, pairs):
         assert (row.n_ins, row.n_del, row.n_rep) == brute.profile(row.o, row.a)
+
+
+def test_short_labels_are_compared_many_at_once(spark):
+    # Made-up labels, all different.
+    labels = spark.range(100_000).select(F.concat(F.lit("special instructions "), F.hex(F.xxhash64("id"))).alias("o"), F.lit("delivery instructions").alias("a"))
+    total = F.col("n_ins") + F.col("n_del") + F.col("n_rep")
+    begun = time.monotonic()
+    assert with_edit_profile(labels, "o", "a").filter(total != F.levenshtein("o", "a")).count() == 0
+    assert time.monotonic() - begun < 20
