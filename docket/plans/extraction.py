@@ -62,14 +62,15 @@ def candidate_posteriors(spark: SparkSession, tables_dir: str,
 
     The document totals and best rows come from one map-side-combined
     aggregation and are joined back, instead of a window over whole
-    documents, so a very large document does not land in one task.
+    documents, so a very large document does not land in one task. They are
+    hashed for the join, which saves sorting all candidates.
     """
     form_rows = read_table(spark, tables_dir, "form_rows")
     cands = matching.candidates(matching.distinct_rows(form_rows, matching.NAME_COLUMNS), _fields(spark, tables_dir), model,
                                 labels=matching.observed_labels(form_rows))
     best = matching.best_rows(cands).select(
         "doc_id", "field_pos", "total_likelihood", F.col("best.field_idx").alias("best_idx"))
-    return (cands.join(best, ["doc_id", "field_pos"])
+    return (cands.join(best.hint("shuffle_hash"), ["doc_id", "field_pos"])
             .select("doc_id", "field_idx", "field", "likelihood",
                     F.try_divide(F.col("likelihood"), F.col("total_likelihood")).alias("posterior"),
                     (F.col("field_idx") == F.col("best_idx")).alias("is_best")))
