@@ -110,7 +110,7 @@ def confidence_by_outcome(spark: SparkSession, tables_dir: str, model: NoiseMode
     form_rows = read_table(spark, tables_dir, "form_rows")
     best = matching.best_rows(_candidates(spark, tables_dir, model)).withColumn("field_idx", F.col("best.field_idx")).drop("best")
     best = (form_rows.select("doc_id", "field_idx", "field_value", "name_confidence", "value_confidence")
-            .join(best, ["doc_id", "field_idx"]).dropDuplicates(["doc_id", "field_pos"])
+            .join(best.hint("shuffle_hash"), ["doc_id", "field_idx"]).dropDuplicates(["doc_id", "field_pos"])
             .withColumn("best", F.struct("field_idx", "field_value")))
     outcome = (F.when(F.col("success"), F.lit("success"))
                .when(F.col("error_type") == "field value", F.lit("no number"))
