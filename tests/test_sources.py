@@ -167,6 +167,23 @@ def test_folder_transport_is_idempotent(spark, scratch):
         assert json.load(handle) == {"idempotency_key": "k1", "doc_id": "d1", "ticket": {"a": 1}}
 
 
+def test_tasks_begin_files_in_folders_of_their_own(scratch):
+    from docket.sources.files import new_files
+    folder = os.path.join(scratch, "results")
+    with new_files(folder) as one, new_files(folder) as other:
+        with one("a.json") as a, other("b.json") as b, other("deep/c.json") as c:
+            a.write(b"1")
+            b.write(b"2")
+            c.write(b"3")
+            begun = [name for name in os.listdir(folder) if name != "deep"]
+            assert len(begun) == 2 and all(os.path.isdir(os.path.join(folder, name)) for name in begun)
+    assert sorted(os.listdir(folder)) == ["a.json", "b.json", "deep"]
+    assert [open(os.path.join(folder, name)).read() for name in ("a.json", "b.json", "deep/c.json")] == ["1", "2", "3"]
+    with new_files(os.path.join(scratch, "none")):
+        pass
+    assert not os.path.exists(os.path.join(scratch, "none"))
+
+
 def test_flat_form_csv_files(spark, scratch):
     folder = os.path.join(scratch, "flat")
     os.makedirs(folder)
