@@ -1,4 +1,5 @@
 import hashlib
+import time
 from collections import Counter
 
 from docket.llm import repeated_passages
@@ -66,3 +67,19 @@ def test_no_rows_extra_columns_and_missing_ids(spark, documents):
     text = sentence(8, 200)
     rows = spark.createDataFrame([(None, text, "a", "b", 1), (None, text, "c", "d", 2)], "doc_id long, text string, key string, digest string, runs int")
     assert [(r["doc_id"], r["n_removed"]) for r in repeated_passages.find_repeats(rows).collect()] == [(None, len(text))] * 2
+
+
+def test_shuffle_files_go_with_their_step(spark, documents):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def files():
+        return {x for x in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in x}
+
+    before, set_before = files(), spark.conf.get(setting)
+    repeated_passages.find_repeats(documents([sentence(9, 200), sentence(9, 300)]))
+    end = time.monotonic() + 5
+    while files() - before and time.monotonic() < end:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get(setting) == set_before
